@@ -146,3 +146,56 @@ SELECT store_id, month, count(*) AS customers, count(CASE WHEN tickets >= 2 THEN
        CAST(count(CASE WHEN tickets >= 2 THEN 1 END) AS DOUBLE) / count(*) AS rate
 FROM v GROUP BY store_id, month
 """
+
+
+SEGMENTS = 5
+
+
+def customer_features(t: RetailTables) -> DataFrame:
+    """Per customer: spend, visits, basket value and size, range of families,
+    discount and return shares, and how spread out the visits are."""
+    lines = _customer_lines(t)
+    families = (t.article_families.select("article_id", "family_code"))
+    lines = lines.join(families, "article_id", "left")
+    per_ticket = lines.groupBy("party_id", "ticket_no").agg(
+        F.sum("line_total").alias("_value"), F.count(F.lit(1)).alias("_lines"),
+        F.min("doc_date").alias("_day"))
+    visits = per_ticket.groupBy("party_id").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.avg(F.col("_value").cast("double")).alias("avg_basket_value"),
+        F.avg("_lines").alias("avg_basket_lines"),
+        F.countDistinct("_day").alias("active_days"),
+        (F.datediff(F.max("_day"), F.min("_day")) + 1).alias("span_days"),
+    )
+    mix = lines.groupBy("party_id").agg(
+        F.sum(F.col("line_total")).cast("double").alias("spend"),
+        F.countDistinct("family_code").alias("families"),
+        F.avg(F.when(F.col("discount") > 0, 1.0).otherwise(0.0)).alias("discount_share"),
+        F.avg(F.when(F.col("quantity") < 0, 1.0).otherwise(0.0)).alias("return_share"),
+    )
+    return visits.join(mix, "party_id").na.fill(0.0)
+
+
+def customer_segments(t: RetailTables, k: int = SEGMENTS, seed: int = 1) -> DataFrame:
+    """Cluster customers into ``k`` segments with k-means on scaled features
+    (Spark ML, trained and applied on the cluster)."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    features = customer_features(t)
+    spark = t.receipt_lines.sparkSession
+    path = new_run_dir(spark, "customer-features")
+    features.write.parquet(path)
+    features = spark.read.parquet(path)
+    columns = ["spend", "visits", "avg_basket_value", "avg_basket_lines", "active_days", "span_days",
+               "families", "discount_share", "return_share"]
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=columns, outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
+        KMeans(featuresCol="_x", predictionCol="segment", k=k, seed=seed),
+    ]).fit(features)
+    return model.transform(features).select("party_id", F.col("segment").cast("int").alias("segment"), *columns)
+
+
+customer_segments_job = _job(customer_segments)
