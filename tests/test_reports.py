@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.config import INVENTORY_ROOT, SALES_ROOT, ReportConfig
+from vitrine.operators.documents import line_constants, render_sales_lines
 from vitrine.plans import reports
 from vitrine.sources.tables import RetailTables
 
@@ -93,12 +94,12 @@ def test_empty_document_for_requested_day_without_sales(spark, exported):
 def test_escaping_and_null_elements(spark):
     # Made-up report line with markup characters, a control character and NULLs.
     row = spark.createDataFrame(
-        [(1, "7", "Normal", None, "A & <B> \u0001", "9", None, "Coat", 1, 10, 20, 30, "DZD")],
-        "line_number int, transaction_id string, transaction_type string, sales_time string, "
+        [(1, "7", None, "A & <B> \u0001", "9", None, "Coat", 1, 10, 20, 30, "DZD")],
+        "line_number int, transaction_id string, sales_time string, "
         "salesperson_name string, salesperson_id string, gtin string, item_description string, "
         "quantity_sold int, net_amount int, amount_incl_tax int, normal_sales_price int, currency string",
     )
-    text = row.select(reports.sales_line_xml().alias("x")).first().x
+    text = render_sales_lines(line_constants(row)).first().text
     element = ET.fromstring(text)
     assert element.find("SalesPerson/Name").text == "A & <B> "
     assert element.find("SalesTime") is None
@@ -124,3 +125,47 @@ def test_rerun_replaces_the_same_files(spark, sf0001):
     second = sorted(r for r in reports.scheduled_daily_report_run(spark, t, base, run_ts).collect())
     assert first == second
     assert len(glob.glob(f"{base}/**/*.txt", recursive=True)) == count
+
+
+def _canon(e):
+    return (_local(e.tag), (e.text or "").strip(), tuple(sorted(e.attrib.items())), tuple(_canon(c) for c in e))
+
+
+def test_nested_and_streamed_documents_agree(spark, sf0001):
+    from vitrine.config import DEFAULT_CONFIG, DEFAULT_RUN_TS
+    from vitrine.operators import documents as D
+
+    t = RetailTables.load(spark, sf0001)
+    out = tempfile.mkdtemp(prefix="reports-nested-")
+    lines = reports.export_sales_reports(spark, t, out, stores=["008", "013"])
+    keys = lines.select(*D.SALES_KEY).distinct()
+    docs = D.report_documents(D.nest_sales_location(lines, keys, t.stores), "sales", DEFAULT_CONFIG,
+                              DEFAULT_RUN_TS)
+    D.sink_sales_xml(D.render_report_xml(docs, "sales"), f"{out}/nested")
+    streamed = {p.split("/sales/")[1].rsplit("/", 1)[0]: _canon(ET.parse(p).getroot())
+                for p in glob.glob(f"{out}/sales/*/*/*.txt")}
+    nested = {p.split("/nested/")[1].rsplit("/", 1)[0]: _canon(ET.parse(p).getroot())
+              for p in glob.glob(f"{out}/nested/*/*/*.txt")}
+    assert streamed and streamed == nested
+
+
+def test_compat_text_prints_none_and_empty(spark):
+    # Made-up line with a missing barcode, label, time and party name.
+    row = spark.createDataFrame(
+        [(1, "7", None, None, "9", None, None, 1, 10, 20, 30, "DZD")],
+        "line_number int, transaction_id string, sales_time string, salesperson_name string, "
+        "salesperson_id string, gtin string, item_description string, quantity_sold int, net_amount int, "
+        "amount_incl_tax int, normal_sales_price int, currency string",
+    )
+    text = render_sales_lines(line_constants(row), null_style="compat").first().text
+    element = ET.fromstring(text)
+    assert element.find("Item/ItemGlobalTradeItemNumber").text == "None"
+    assert (element.find("Item/ItemDescription").text or "") == ""
+    assert (element.find("SalesTime").text or "") == ""
+    assert element.find("TransactionType").text == "Normal"
+
+
+def test_report_dates_cross_a_leap_day():
+    from vitrine.operators.documents import report_dates
+
+    assert report_dates(dt.datetime(2020, 3, 1, 2, 0)) == (dt.date(2020, 3, 1), dt.date(2020, 2, 29))

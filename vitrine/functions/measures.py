@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(18,4)"
@@ -42,6 +42,15 @@ def normal_sales_price(offset: Decimal = PRICE_OFFSET) -> Column:
     return (sale_value() - F.lit(offset)).cast("int")
 
 
+def extended_prices(df: DataFrame) -> DataFrame:
+    """Add ``theoretical_price`` (net unit price x quantity) and ``sale_price``
+    (unit price x quantity), exact to four decimals."""
+    return df.withColumns({
+        "theoretical_price": as_amount(F.col("unit_net_price") * F.col("quantity")),
+        "sale_price": as_amount(sale_value()),
+    })
+
+
 def as_amount(col: Column) -> Column:
     return col.cast(AMOUNT_TYPE)
 

@@ -29,6 +29,33 @@ def family_labels(code_labels: DataFrame, code_type: str = FAMILY_LEVEL4) -> Dat
     return checked_broadcast(labels)
 
 
+def join_store(df: DataFrame, store: DataFrame) -> DataFrame:
+    """Attach the store row (name, location number, city) by store_id.
+
+    The store list is short and broadcast behind a size check. A store listed
+    twice would repeat its lines, as a SQL join does; nothing is deduplicated.
+    """
+    stores = store.select("store_id", "store_name", "gln", "city")
+    return df.join(checked_broadcast(stores), "store_id", "left")
+
+
+def join_article_ext(df: DataFrame, article_ext: DataFrame) -> DataFrame:
+    """Attach the level-4 family code by article_id (left join)."""
+    return df.join(article_ext.select("article_id", "family_code"), "article_id", "left")
+
+
+def join_article(df: DataFrame, article: DataFrame,
+                 columns=("barcode", "status", "retired_flag")) -> DataFrame:
+    """Attach barcode, status and retired flag by article_id (left join)."""
+    return df.join(article.select("article_id", *columns), "article_id", "left")
+
+
+def join_code_label(df: DataFrame, code_label: DataFrame, code_type: str = FAMILY_LEVEL4) -> DataFrame:
+    """Decode ``family_code`` into ``label``. The type test is on the label side,
+    so rows without a label of that type keep a NULL label."""
+    return df.join(family_labels(code_label, code_type), "family_code", "left")
+
+
 def article_dimension(t: RetailTables, normalize_codes: bool = False) -> DataFrame:
     """One row per article_id known to the article master or the family table.
 
@@ -49,7 +76,7 @@ def article_dimension(t: RetailTables, normalize_codes: bool = False) -> DataFra
         })
     families = t.article_families.select("article_id", "family_code")
     dim = articles.join(families, "article_id", "full")
-    return dim.join(family_labels(t.code_labels), "family_code", "left").withColumn(
+    return join_code_label(dim, t.code_labels).withColumn(
         "in_master", F.coalesce(F.col("in_master"), F.lit(False))
     )
 
@@ -63,6 +90,5 @@ def with_articles(facts: DataFrame, t: RetailTables, columns=("barcode", "family
 
 def with_family_label(facts: DataFrame, t: RetailTables) -> DataFrame:
     """Left-join only the level-4 family label onto fact rows by article_id."""
-    families = t.article_families.select("article_id", "family_code")
-    labelled = families.join(family_labels(t.code_labels), "family_code", "left")
+    labelled = join_code_label(t.article_families.select("article_id", "family_code"), t.code_labels)
     return facts.join(labelled.select("article_id", "label"), "article_id", "left")

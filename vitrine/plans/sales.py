@@ -20,9 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import measures as M
-from vitrine.functions.predicates import valid_sales_line
 from vitrine.functions.text import date_text, time_text
 from vitrine.operators.enrich import with_articles
+from vitrine.operators.filters import (
+    filter_after_date,
+    filter_business_day,
+    filter_discounted,
+    filter_location,
+    filter_valid_sales_lines,
+)
 from vitrine.sources.tables import RetailTables
 
 HISTORY_DISCOUNT_AFTER = dt.date(2018, 12, 1)
@@ -34,13 +40,13 @@ def valid_lines(t: RetailTables, day: dt.date | None = None,
                 stores: Sequence[str] | None = None,
                 after: dt.date | None = None) -> DataFrame:
     """Valid sales lines, optionally for one day, some stores, or after a day."""
-    lines = t.receipt_lines.where(valid_sales_line())
+    lines = filter_valid_sales_lines(t.receipt_lines)
     if day is not None:
-        lines = lines.where(F.col("doc_date") == F.lit(day))
+        lines = filter_business_day(lines, day)
     if after is not None:
-        lines = lines.where(F.col("doc_date") > F.lit(after))
+        lines = filter_after_date(lines, after)
     if stores is not None:
-        lines = lines.where(F.col("store_id").isin(list(stores)))
+        lines = filter_location(lines, "store_id", stores)
     return lines
 
 
@@ -49,18 +55,23 @@ def enriched_lines(t: RetailTables, **filters) -> DataFrame:
     return with_articles(valid_lines(t, **filters), t)
 
 
-def _sorted(df: DataFrame, ordered: bool) -> DataFrame:
-    if not ordered:
-        return df
+def sort_sales_lines(df: DataFrame) -> DataFrame:
+    """Global sort of the original extract: store, till, line number, then ticket.
+
+    A total sort is a range shuffle of the whole result; the report jobs do not
+    need it (they order lines inside each document instead).
+    """
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in EXTRACT_ORDER])
 
 
-def daily_sales(t: RetailTables, day: dt.date | None = None,
-                stores: Sequence[str] | None = None,
-                factor: Decimal = M.NET_FACTOR, offset: Decimal = M.PRICE_OFFSET,
-                ordered: bool = False) -> DataFrame:
-    """Daily sales extract with the integer amounts of the sales report."""
-    lines = _sorted(enriched_lines(t, day=day, stores=stores), ordered)
+def _sorted(df: DataFrame, ordered: bool) -> DataFrame:
+    return sort_sales_lines(df) if ordered else df
+
+
+def project_sales_columns(lines: DataFrame, factor: Decimal = M.NET_FACTOR,
+                          offset: Decimal = M.PRICE_OFFSET) -> DataFrame:
+    """The 15 columns of the daily sales extract (plus store_id), with the
+    integer report amounts."""
     return lines.select(
         "store_id",
         "doc_type",
@@ -81,6 +92,15 @@ def daily_sales(t: RetailTables, day: dt.date | None = None,
     )
 
 
+def daily_sales(t: RetailTables, day: dt.date | None = None,
+                stores: Sequence[str] | None = None,
+                factor: Decimal = M.NET_FACTOR, offset: Decimal = M.PRICE_OFFSET,
+                ordered: bool = False) -> DataFrame:
+    """Daily sales extract with the integer amounts of the sales report."""
+    lines = _sorted(enriched_lines(t, day=day, stores=stores), ordered)
+    return project_sales_columns(lines, factor, offset)
+
+
 def sales_history(t: RetailTables, stores: Sequence[str] | None = None,
                   factor: Decimal = M.NET_FACTOR, ordered: bool = False) -> DataFrame:
     """All valid lines of the chosen stores with exact decimal amounts.
@@ -116,22 +136,19 @@ AUDIT_COLUMNS = [
 ]
 
 
+def project_audit_columns(lines: DataFrame) -> DataFrame:
+    """Eight price and quantity columns side by side, then each joined column once."""
+    return M.extended_prices(lines).select(
+        "line_total", "unit_net_price", "theoretical_price", "unit_price", "sale_price",
+        "line_amount", "discount", "quantity", *AUDIT_COLUMNS,
+    )
+
+
 def discount_audit(t: RetailTables, after: dt.date = HISTORY_DISCOUNT_AFTER,
                    stores: Sequence[str] | None = None, ordered: bool = False) -> DataFrame:
     """Discounted valid lines after a day: list, net and charged amounts side by side."""
-    lines = enriched_lines(t, after=after, stores=stores).where(F.col("discount") > 0)
-    lines = _sorted(lines, ordered)
-    return lines.select(
-        "line_total",
-        "unit_net_price",
-        M.as_amount(F.col("unit_net_price") * F.col("quantity")).alias("theoretical_price"),
-        "unit_price",
-        M.as_amount(M.sale_value()).alias("sale_price"),
-        "line_amount",
-        "discount",
-        "quantity",
-        *AUDIT_COLUMNS,
-    )
+    lines = filter_discounted(enriched_lines(t, after=after, stores=stores))
+    return project_audit_columns(_sorted(lines, ordered))
 
 
 def daily_sales_job(spark: SparkSession, root: str) -> DataFrame:
