@@ -252,6 +252,46 @@ def till_sessions(t: RetailTables, gap: dt.timedelta = dt.timedelta(minutes=30))
     )
 
 
+def article_price_deviation(t: RetailTables) -> DataFrame:
+    """Articles sold at a till price other than their list price, with the price range seen.
+
+    Lines are first reduced to (article, store, price) counts, so an article
+    that holds a large share of all lines is summed map-side before the
+    shuffle; only those distinct combinations meet the article table.
+    ``min_price``/``max_price`` span all priced lines of the article,
+    ``stores`` counts the stores of the deviating lines.
+    """
+    priced = (
+        _valid(t).where(F.col("unit_price").isNotNull() & F.col("article_id").isNotNull())
+        .groupBy("article_id", "store_id", "unit_price")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    listed = t.articles.select("article_id", "list_price")
+    joined = priced.join(listed, "article_id")
+    deviates = F.col("unit_price") != F.col("list_price")
+    return (
+        joined.groupBy("article_id")
+        .agg(
+            F.sum("n").alias("lines"),
+            F.sum(F.when(deviates, F.col("n")).otherwise(0)).alias("deviating_lines"),
+            F.first("list_price").alias("list_price"),
+            F.min("unit_price").alias("min_price"),
+            F.max("unit_price").alias("max_price"),
+            F.countDistinct(F.when(deviates, F.col("store_id"))).alias("stores"),
+        )
+        .where(F.col("deviating_lines") > 0)
+        .select(
+            "article_id",
+            F.col("lines").cast("bigint"),
+            F.col("deviating_lines").cast("bigint"),
+            F.col("list_price").cast("decimal(18,4)"),
+            F.col("min_price").cast("decimal(18,4)"),
+            F.col("max_price").cast("decimal(18,4)"),
+            "stores",
+        )
+    )
+
+
 def _job(fn):
     def job(spark: SparkSession, root: str) -> DataFrame:
         return fn(RetailTables.load(spark, root))
@@ -275,6 +315,7 @@ discount_depth_by_store_job = _job(discount_depth_by_store)
 margin_by_family_job = _job(margin_by_family)
 currency_mix_job = _job(currency_mix)
 till_sessions_job = _job(till_sessions)
+article_price_deviation_job = _job(article_price_deviation)
 
 
 # Reference SQL (DuckDB) of the analytics above, used by the tests.
@@ -440,3 +481,18 @@ SELECT store_id, till_id, doc_date, CAST(session_no AS INTEGER) AS session_no,
        min(ticket_at) AS started_at, max(ticket_at) AS ended_at, count(*) AS tickets
 FROM n GROUP BY 1, 2, 3, 4
 """
+
+ARTICLE_PRICE_DEVIATION_SQL = f"""
+WITH l AS (
+  SELECT v.article_id, v.store_id, v.unit_price, a.list_price
+  FROM ({VALID_LINES_SQL}) v JOIN articles a ON v.article_id = a.article_id
+  WHERE v.unit_price IS NOT NULL)
+SELECT article_id, count(*) AS lines,
+       count(CASE WHEN unit_price <> list_price THEN 1 END) AS deviating_lines,
+       CAST(any_value(list_price) AS DECIMAL(18,4)) AS list_price,
+       CAST(min(unit_price) AS DECIMAL(18,4)) AS min_price,
+       CAST(max(unit_price) AS DECIMAL(18,4)) AS max_price,
+       count(DISTINCT CASE WHEN unit_price <> list_price THEN store_id END) AS stores
+FROM l GROUP BY article_id
+HAVING count(CASE WHEN unit_price <> list_price THEN 1 END) > 0
+"""
