@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import measures as M
 from vitrine.functions.predicates import FLAG_SET, TILL_RECEIPT, valid_sales_line
 from vitrine.operators.enrich import with_family_label
+from vitrine.operators.sessions import number_sessions
 from vitrine.session import checked_broadcast
 from vitrine.sources.tables import RetailTables
 
@@ -226,8 +227,10 @@ def currency_mix(t: RetailTables) -> DataFrame:
 def till_sessions(t: RetailTables, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
     """Working sessions of each till and day, split at idle gaps longer than ``gap``.
 
-    Lines are first reduced to tickets; the window then runs over the tickets
-    of one till and day, which a single till bounds in practice.
+    Lines are first reduced to tickets (summed map-side); the tickets are
+    then cut into sessions by range partitioning on (till, day, time), so one
+    till's day with a very large share of the tickets still spreads over many
+    tasks.
     """
     tickets = (
         t.receipt_lines.where(F.col("created_at").isNotNull() & F.col("store_id").isNotNull())
@@ -235,16 +238,7 @@ def till_sessions(t: RetailTables, gap: dt.timedelta = dt.timedelta(minutes=30))
         .agg(F.min("created_at").alias("at"))
     )
     till_day = ["store_id", "till_id", "doc_date"]
-    w = Window.partitionBy(*till_day).orderBy("at", "ticket_no")
-    starts = tickets.withColumn("_prev", F.lag("at").over(w)).withColumn(
-        "_new",
-        F.when(F.col("_prev").isNull(), 1)
-        .when((F.col("at") - F.col("_prev")) > F.lit(gap), 1)
-        .otherwise(0),
-    )
-    numbered = starts.withColumn(
-        "session_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
-    )
+    numbered = number_sessions(tickets, till_day, "at", "ticket_no", gap)
     return numbered.groupBy(*till_day, "session_no").agg(
         F.min("at").alias("started_at"),
         F.max("at").alias("ended_at"),
