@@ -71,7 +71,7 @@ def number_sessions(
             order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("_part", *[F.col(c).alias(f"_g_{c}") for c in group_cols], "_opens", "_offset")
 
-    cond = ranged["_part"] == parts["_part"]
+    cond = ranged["_part"].eqNullSafe(parts["_part"])
     for c in group_cols:
         cond = cond & ranged[c].eqNullSafe(parts[f"_g_{c}"])
     joined = ranged.join(parts, cond, "inner")
