@@ -1,4 +1,4 @@
-"""Pair supports, connected components and gap sessions against brute force."""
+"""Pair supports, connected components, gap sessions and running totals against brute force."""
 
 import datetime as dt
 import itertools
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.graph import connected_components
 from vitrine.operators.pairs import pair_supports
+from vitrine.operators.ranking import running_totals
 from vitrine.operators.sessions import number_sessions
 
 
@@ -157,3 +158,17 @@ def test_copurchase_components_match_union_find_over_reference_pairs(spark, sf00
     got = baskets.article_copurchase_components_job(spark, sf001).collect()
     assert {r.article_id: r.component for r in got} == want
     assert all(r.size == sizes[r.component] for r in got)
+
+
+def test_running_totals_over_many_partitions(spark):
+    rng = random.Random(9)
+    # Repeated values, negatives and zeros; the id breaks ties.
+    rows = [(f"r{k:03d}", rng.choice([-5, 0, 1, 1, 2, 3, 10, 10, 50])) for k in range(300)]
+    df = spark.createDataFrame(rows, "id string, v long").withColumn("one", F.lit(1))
+    got = running_totals(df, [F.col("v").desc(), F.col("id").asc()], ["v", "one"], partitions=7).collect()
+    order = sorted(rows, key=lambda r: (-r[1], r[0]))
+    want, acc = {}, 0
+    for pos, (key, v) in enumerate(order, start=1):
+        acc += v
+        want[key] = (acc, pos)
+    assert {r.id: (r.running_v, r.running_one) for r in got} == want

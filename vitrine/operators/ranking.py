@@ -1,4 +1,4 @@
-"""Exact ranks over a whole table without a single-partition window.
+"""Exact ranks and running totals over a whole table without a single-partition window.
 
 ``count_smaller`` tells, for every distinct value of a column, how many rows
 hold a strictly smaller value. Values are first reduced to a histogram; the
@@ -10,7 +10,9 @@ task ever holds more than its own value range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.session import new_run_dir
@@ -37,3 +39,38 @@ def count_smaller(df: DataFrame, value_col: str, partitions: int | None = None)
     return ranged.join(F.broadcast(offsets), "_part").select(
         value_col, (F.col("_offset") + F.col("_local")).alias("smaller"), "rows"
     )
+
+
+def running_totals(
+    df: DataFrame,
+    order: Sequence[Column],
+    values: Sequence[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``running_<v>`` for each column ``v`` of ``values``: its sum over all
+    rows up to and including each row, in the total order ``order``.
+
+    The rows are range-partitioned on ``order`` and written once; each
+    partition sums locally and a one-row-per-partition table of partition
+    totals supplies the offsets, so no task sees more than its own range.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_run_dir(spark, "running")
+    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .withColumn("_part", F.spark_partition_id())
+     .withColumn("_pos", F.monotonically_increasing_id())
+     .write.parquet(path))
+    ranged = spark.read.parquet(path)
+    local = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    for v in values:
+        ranged = ranged.withColumn(f"_local_{v}", F.sum(v).over(local))
+    totals = ranged.groupBy("_part").agg(*[F.sum(v).alias(f"_total_{v}") for v in values])
+    # One row per partition: a bounded table, broadcast to every task.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[
+        F.coalesce(F.sum(f"_total_{v}").over(earlier), F.lit(0)).alias(f"_offset_{v}") for v in values])
+    out = ranged.join(F.broadcast(offsets), "_part")
+    for v in values:
+        out = out.withColumn(f"running_{v}", F.col(f"_offset_{v}") + F.col(f"_local_{v}"))
+    return out.drop("_part", "_pos", *[f"_local_{v}" for v in values], *[f"_offset_{v}" for v in values])

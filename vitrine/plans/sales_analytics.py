@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import measures as M
 from vitrine.functions.predicates import FLAG_SET, TILL_RECEIPT, valid_sales_line
 from vitrine.operators.enrich import with_family_label
+from vitrine.operators.ranking import running_totals
 from vitrine.operators.sessions import number_sessions
 from vitrine.session import checked_broadcast
 from vitrine.sources.tables import RetailTables
@@ -246,6 +247,39 @@ def till_sessions(t: RetailTables, gap: dt.timedelta = dt.timedelta(minutes=30))
     )
 
 
+def article_abc_classes(t: RetailTables, a_share: int = 80, b_share: int = 95) -> DataFrame:
+    """ABC classes of articles by revenue, for assortment and replenishment.
+
+    Articles are ranked by revenue (highest first, then article id). Class A
+    holds the articles ranked before the first ``a_share`` percent of all
+    positive revenue is reached (the article that crosses the mark included),
+    class B those up to ``b_share`` percent, class C the rest and every
+    article without positive revenue. The running revenue is an exact prefix
+    sum over the whole ranking, spread over range partitions.
+    """
+    per_article = (
+        _valid(t).where(F.col("article_id").isNotNull())
+        .groupBy("article_id")
+        .agg(F.coalesce(_sum("line_total"), F.lit(0)).cast(BIG_AMOUNT).alias("revenue"))
+        .withColumn("_one", F.lit(1))
+    )
+    ranked = running_totals(per_article, [F.col("revenue").desc(), F.col("article_id").asc()],
+                            ["_one", "revenue"])
+    # Total positive revenue, as a scalar subquery over the written ranking
+    # (the lines are scanned once).
+    total = ranked.where(F.col("revenue") > 0).select(F.sum("revenue")).scalar()
+    before = F.col("running_revenue") - F.col("revenue")
+    abc = (F.when(F.col("revenue") <= 0, "C")
+           .when(before * 100 < total * a_share, "A")
+           .when(before * 100 < total * b_share, "B")
+           .otherwise("C"))
+    return ranked.select(
+        "article_id", "revenue", F.col("running__one").cast("bigint").alias("rank"),
+        (F.col("running_revenue").cast("double") / total.cast("double")).alias("cumulative_share"),
+        abc.alias("abc_class"),
+    )
+
+
 def article_price_deviation(t: RetailTables) -> DataFrame:
     """Articles sold at a till price other than their list price, with the price range seen.
 
@@ -310,6 +344,7 @@ margin_by_family_job = _job(margin_by_family)
 currency_mix_job = _job(currency_mix)
 till_sessions_job = _job(till_sessions)
 article_price_deviation_job = _job(article_price_deviation)
+article_abc_classes_job = _job(article_abc_classes)
 
 
 # Reference SQL (DuckDB) of the analytics above, used by the tests.
@@ -490,3 +525,20 @@ SELECT article_id, count(*) AS lines,
 FROM l GROUP BY article_id
 HAVING count(CASE WHEN unit_price <> list_price THEN 1 END) > 0
 """
+
+ARTICLE_ABC_CLASSES_SQL = f"""
+WITH a AS (
+  SELECT article_id, CAST(coalesce(sum(line_total), 0) AS DECIMAL(38,4)) AS revenue
+  FROM ({VALID_LINES_SQL}) v WHERE article_id IS NOT NULL GROUP BY article_id),
+r AS (
+  SELECT *, row_number() OVER (ORDER BY revenue DESC, article_id) AS rank,
+         sum(revenue) OVER (ORDER BY revenue DESC, article_id ROWS UNBOUNDED PRECEDING) AS running
+  FROM a),
+t AS (SELECT sum(revenue) AS total FROM a WHERE revenue > 0)
+SELECT article_id, revenue, rank, CAST(running AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_share,
+       CASE WHEN revenue <= 0 THEN 'C'
+            WHEN (running - revenue) * 100 < total * 80 THEN 'A'
+            WHEN (running - revenue) * 100 < total * 95 THEN 'B'
+            ELSE 'C' END AS abc_class
+FROM r, t
+"""
