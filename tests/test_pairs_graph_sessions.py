@@ -172,3 +172,22 @@ def test_running_totals_over_many_partitions(spark):
         acc += v
         want[key] = (acc, pos)
     assert {r.id: (r.running_v, r.running_one) for r in got} == want
+
+
+def test_count_smaller_within_groups(spark):
+    from vitrine.operators.ranking import count_smaller, count_smaller_within
+
+    rng = random.Random(4)
+    rows = [(rng.choice("abc"), rng.choice([None, 1, 2, 2, 3, 7, 7, 7, 9])) for _ in range(200)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {(r.g, r.v): (r.smaller, r.rows, r.total) for r in count_smaller_within(df, "g", "v", 5).collect()}
+    want = {}
+    for g, v in rows:
+        if v is None:
+            continue
+        values = [x for h, x in rows if h == g and x is not None]
+        want[(g, v)] = (sum(1 for x in values if x < v), values.count(v), len(values))
+    assert got == want
+    flat = {r.v: (r.smaller, r.rows) for r in count_smaller(df, "v", 3).collect()}
+    values = [v for _, v in rows if v is not None]
+    assert flat == {v: (sum(1 for x in values if x < v), values.count(v)) for v in set(values)}

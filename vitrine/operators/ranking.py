@@ -23,22 +23,8 @@ def count_smaller(df: DataFrame, value_col: str, partitions: int | None = None)
 
     NULL values are left out.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hist = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("rows"))
-    path = new_run_dir(spark, "histogram")
-    (hist.repartitionByRange(n, value_col).sortWithinPartitions(value_col)
-     .withColumn("_part", F.spark_partition_id()).write.parquet(path))
-    ranged = spark.read.parquet(path)
-    local = Window.partitionBy("_part").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_local", F.coalesce(F.sum("rows").over(local), F.lit(0)))
-    totals = ranged.groupBy("_part").agg(F.sum("rows").alias("_total"))
-    # One row per partition: a bounded table, broadcast to every task.
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
-    return ranged.join(F.broadcast(offsets), "_part").select(
-        value_col, (F.col("_offset") + F.col("_local")).alias("smaller"), "rows"
-    )
+    ranked = count_smaller_within(df.withColumn("_group", F.lit(0)), "_group", value_col, partitions)
+    return ranked.select(value_col, "smaller", "rows")
 
 
 def running_totals(
@@ -74,3 +60,37 @@ def running_totals(
     for v in values:
         out = out.withColumn(f"running_{v}", F.col(f"_offset_{v}") + F.col(f"_local_{v}"))
     return out.drop("_part", "_pos", *[f"_local_{v}" for v in values], *[f"_offset_{v}" for v in values])
+
+
+def count_smaller_within(df: DataFrame, group_col: str, value_col: str,
+                         partitions: int | None = None) -> DataFrame:
+    """(group_col, value_col, smaller, rows, total) for every distinct non-NULL
+    value of each group: rows of the group strictly below the value, rows
+    holding it, and all rows of the group.
+
+    Meant for a few groups (several measures ranked in one pass): values of
+    all groups share one histogram, one range partitioning and one write.
+    ``group_col`` must not be NULL.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hist = (df.where(F.col(value_col).isNotNull()).groupBy(group_col, value_col)
+            .agg(F.count(F.lit(1)).alias("rows")))
+    path = new_run_dir(spark, "histogram")
+    (hist.repartitionByRange(n, group_col, value_col).sortWithinPartitions(group_col, value_col)
+     .withColumn("_part", F.spark_partition_id()).write.parquet(path))
+    ranged = spark.read.parquet(path)
+    local = Window.partitionBy("_part", group_col).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_local", F.coalesce(F.sum("rows").over(local), F.lit(0)))
+    # At most one row per partition and group: range partitions hold
+    # contiguous (group, value) ranges.
+    totals = ranged.groupBy("_part", group_col).agg(F.sum("rows").alias("_rows"))
+    earlier = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part", group_col,
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(Window.partitionBy(group_col)).alias("total"),
+    )
+    return ranged.join(offsets, ["_part", group_col]).select(
+        group_col, value_col, (F.col("_offset") + F.col("_local")).alias("smaller"), "rows", "total"
+    )

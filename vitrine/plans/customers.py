@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import measures as M
 from vitrine.functions.predicates import valid_sales_line
-from vitrine.operators.ranking import count_smaller
+from vitrine.operators.ranking import count_smaller_within
 from vitrine.session import new_run_dir
 from vitrine.sources.tables import RetailTables
 
@@ -43,18 +43,13 @@ def customer_purchase_summary(t: RetailTables) -> DataFrame:
     )
 
 
-def _band(values: DataFrame, value_col: str, n: int, bands: int) -> DataFrame:
-    """(value_col, score): 1 + floor(bands x smaller / n) per distinct value."""
-    ranks = count_smaller(values, value_col)
-    return ranks.select(value_col, (F.floor(F.col("smaller") * bands / F.lit(n)) + 1).cast("int").alias("score"))
-
-
 def customer_rfm_segments(t: RetailTables, as_of: dt.date = RFM_AS_OF, bands: int = RFM_BANDS) -> DataFrame:
     """Recency, frequency and spend of every customer scored in ``bands`` bands.
 
     A score counts the customers that do worse (longer since the last visit,
     fewer tickets, lower spend); equal values share a score. Ranks are exact
-    and computed without a single-partition window.
+    and computed without a single-partition window: the three measures are
+    stacked and ranked in one distributed pass.
     """
     base = _customer_lines(t).groupBy("party_id").agg(
         F.datediff(F.lit(as_of), F.max("doc_date")).alias("recency_days"),
@@ -63,17 +58,19 @@ def customer_rfm_segments(t: RetailTables, as_of: dt.date = RFM_AS_OF, bands: in
     )
     spark = t.receipt_lines.sparkSession
     path = new_run_dir(spark, "rfm-base")
-    base.withColumn("_neg_recency", -F.col("recency_days")).write.parquet(path)
+    base.write.parquet(path)
     base = spark.read.parquet(path)
-    n = base.count()
-    if n == 0:
-        return base.select("party_id", "recency_days", "frequency", "monetary",
-                           *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")],
-                           F.lit(None).cast("string").alias("segment"))
-    r = _band(base, "_neg_recency", n, bands).withColumnRenamed("score", "r_score")
-    f = _band(base, "frequency", n, bands).withColumnRenamed("score", "f_score")
-    m = _band(base, "monetary", n, bands).withColumnRenamed("score", "m_score")
-    scored = base.join(r, "_neg_recency", "left").join(f, "frequency", "left").join(m, "monetary", "left")
+    # Larger is better for every stacked value, so recency enters negated.
+    measures = {"r": -F.col("recency_days"), "f": F.col("frequency"), "m": F.col("monetary")}
+    stacked = base.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("measure"), v.cast(BIG_AMOUNT).alias("value")) for k, v in measures.items()
+    ])).alias("_m")).select("_m.*")
+    ranks = count_smaller_within(stacked, "measure", "value")
+    score = (F.floor(F.col("smaller") * bands / F.col("total")) + 1).cast("int")
+    scored = base
+    for k, v in measures.items():
+        band = ranks.where(F.col("measure") == k).select(F.col("value").alias(f"_{k}"), score.alias(f"{k}_score"))
+        scored = scored.join(band, v.cast(BIG_AMOUNT) == F.col(f"_{k}"), "left")
     return scored.select(
         "party_id", F.col("recency_days").cast("int").alias("recency_days"), "frequency", "monetary",
         "r_score", "f_score", "m_score",
