@@ -3,8 +3,10 @@
 Per (store, article) the job takes units sold in the last ``window`` weeks
 before the forecast start and in the ``window`` weeks before those; weeks
 without sales count as zero. The level is the recent weekly mean and the trend
-the change between the two means per week; the forecast for week h ahead is
-level + h x trend, never below zero. Every figure is a conditional sum in one
+the change between the two means per week. The trend is damped (Gardner and
+McKenzie's damped trend): the forecast for week h ahead is
+level + (phi + phi^2 + ... + phi^h) x trend, never below zero, so a recent
+surge (a holiday peak) is not carried forward without end. Every figure is a conditional sum in one
 aggregation by (store, article), so the job is a single shuffle on that key.
 Open stock of the same depot and article is attached with the weeks it covers.
 """
@@ -21,10 +23,11 @@ from vitrine.sources.tables import RetailTables
 
 BIG_AMOUNT = "decimal(38,4)"
 FORECAST_START = dt.date(2019, 2, 4)  # the Monday after the last business week
+DAMPING = 0.5
 
 
 def weekly_demand_forecast(t: RetailTables, start: dt.date = FORECAST_START, horizon: int = 4,
-                           window: int = 4) -> DataFrame:
+                           window: int = 4, damping: float = DAMPING) -> DataFrame:
     """Units forecast for the ``horizon`` weeks from ``start`` (a Monday)."""
     week = F.trunc("doc_date", "week")
     weeks_back = F.floor(F.datediff(F.lit(start), week) / 7)
@@ -46,7 +49,10 @@ def weekly_demand_forecast(t: RetailTables, start: dt.date = FORECAST_START, hor
     base = history.select("store_id", "article_id", "last_sale", level.alias("level"), trend.alias("trend"))
     base = base.join(stock, ["store_id", "article_id"], "left")
     ahead = base.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    forecast = F.greatest(F.col("level") + F.col("horizon") * F.col("trend"), F.lit(0.0))
+    # phi + phi^2 + ... + phi^h; with phi = 1 this is h (an undamped trend).
+    steps = (F.col("horizon").cast("double") if damping == 1.0 else
+             F.lit(damping) * (1 - F.pow(F.lit(damping), F.col("horizon"))) / (1 - damping))
+    forecast = F.greatest(F.col("level") + steps * F.col("trend"), F.lit(0.0))
     return ahead.select(
         "store_id", "article_id",
         F.date_add(F.lit(start), (F.col("horizon") - 1) * 7).alias("week"),
