@@ -95,3 +95,54 @@ def _xml_files(out):
     for dirpath, _, names in os.walk(f"{out}/sales"):
         found += [os.path.join(dirpath, n) for n in names if n.endswith(".txt")]
     return found
+
+
+def _made_up_line(ticket, store, at, qty):
+    import datetime as dt
+    from decimal import Decimal
+
+    from vitrine.schemas import RECEIPT_LINES
+
+    row = {f.name: None for f in RECEIPT_LINES.fields}
+    row.update(ticket_no=ticket, line_no=1, doc_type="FFO", doc_date=at.date(), store_id=store, till_id="1",
+               line_type="ART", article_id="A", party_kind="CLI", cancelled_flag="-", created_at=at,
+               quantity=Decimal(qty), line_total=Decimal(qty), loaded_at=at + dt.timedelta(minutes=1))
+    return tuple(row[f.name] for f in RECEIPT_LINES.fields)
+
+
+def test_watermarked_hours_drop_lines_behind_the_bound(spark):
+    import datetime as dt
+
+    from vitrine.schemas import RECEIPT_LINES
+
+    day = dt.datetime(2019, 1, 10)
+
+    def at(hour, minute):
+        return day.replace(hour=hour, minute=minute)
+
+    # Made-up arrivals, one file per micro-batch.
+    files = [
+        [_made_up_line(1, "A", at(10, 5), 1), _made_up_line(2, "A", at(10, 20), 2), _made_up_line(3, "A", at(14, 10), 1)],
+        # 10:30 is behind the watermark (14:10 - 3 h): its hour is already closed.
+        [_made_up_line(4, "A", at(10, 30), 7), _made_up_line(5, "B", at(12, 15), 5)],
+        [_made_up_line(6, "A", at(18, 0), 1)],
+    ]
+    stage = tempfile.mkdtemp(prefix="made-up-")
+    inbox = tempfile.mkdtemp(prefix="arrivals-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, RECEIPT_LINES).coalesce(1).write.parquet(f"{stage}/b{i}")
+    seen = []
+    # One scheduled run per arriving file; the watermark carries over in the checkpoint.
+    for i in range(len(files)):
+        for name in os.listdir(f"{stage}/b{i}"):
+            if name.endswith(".parquet"):
+                os.link(f"{stage}/b{i}/{name}", f"{inbox}/{i}-{name}")
+        got = jobs.streaming_hourly_sales_watermarked(spark, receipt_stream(spark, inbox), out).collect()
+        seen.append(sorted((r.store_id, r.window_start, r.lines, int(r.quantity)) for r in got))
+    first = [("A", at(10, 0), 2, 3)]
+    closed = [("A", at(10, 0), 2, 3), ("A", at(14, 0), 1, 1), ("B", at(12, 0), 1, 5)]
+    # After the first file the watermark is 11:10, closing the 10:00 hour; the
+    # 10:30 line of the second file is then dropped. After the last file the
+    # watermark is 15:00: hours up to 14:00 are final, 18:00 is still open.
+    assert seen == [first, first, closed]
