@@ -54,7 +54,8 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
         F.greatest(src, dst).alias("hi"), F.least(src, dst).alias("lo")).distinct(), "edges")
     while True:
         step = _persist(spark, _small_star(_large_star(e)), "edges")
-        changed = not step.exceptAll(e).isEmpty() or not e.exceptAll(step).isEmpty()
+        # Both lists are distinct edges: equal sizes and no new edge mean no change.
+        changed = step.count() != e.count() or not step.exceptAll(e).isEmpty()
         e = step
         if not changed:
             break
