@@ -52,11 +52,13 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     nodes = ends.select(F.col(src).alias("node")).unionByName(ends.select(F.col(dst).alias("node"))).distinct()
     e = _persist(spark, ends.where(F.col(src) != F.col(dst)).select(
         F.greatest(src, dst).alias("hi"), F.least(src, dst).alias("lo")).distinct(), "edges")
+    size = e.count()
     while True:
         step = _persist(spark, _small_star(_large_star(e)), "edges")
         # Both lists are distinct edges: equal sizes and no new edge mean no change.
-        changed = step.count() != e.count() or not step.exceptAll(e).isEmpty()
-        e = step
+        step_size = step.count()
+        changed = step_size != size or not step.exceptAll(e).isEmpty()
+        e, size = step, step_size
         if not changed:
             break
     labels = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
