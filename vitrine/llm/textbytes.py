@@ -70,9 +70,9 @@ class Chunk:
 
 
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Cut a text column into chunks of about ``limit`` bytes; a longer text is a chunk by itself.
-    A null counts as an empty text."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    """Cut a text or binary column into chunks of about ``limit`` bytes; a longer text is a
+    chunk by itself. A null counts as an empty text."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     n = len(column)
     if not n:
         return
