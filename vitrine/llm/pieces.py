@@ -29,6 +29,7 @@ from vitrine.llm.textbytes import Chunk, chunks, prefix_hashes, span_hashes
 
 SPACE = "▁"
 _CACHED = 200_000
+_REMEMBERED = 600_000
 _ENCODED = ("pieces array<int>, score double, others array<struct<score:double,"
             "changes:array<struct<at:int,old:int,pieces:array<int>>>>>")
 
@@ -127,6 +128,8 @@ class Viterbi:
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
+        none = np.zeros(1, np.int64)
+        self.memory = (np.zeros(1, np.uint64), np.zeros(1), np.zeros(1), none, none, np.zeros(0, np.int32))
         table: dict[int, list[tuple[bytes, int, float]]] = {}
         for piece, (i, score) in pieces.ids.items():
             data = piece.replace(SPACE, " ").encode()
@@ -145,7 +148,7 @@ class Viterbi:
                                    np.array([r[2] for r in rows])[order], likely, begins)
 
     def _edges(self, data: np.ndarray, until: np.ndarray):
-        """By length: score and id of the piece that ends at each position, if any."""
+        """By length: where pieces end, their scores and ids."""
         sums = prefix_hashes(data)
         two = data.astype(int) << 8
         pairs = two.copy()
@@ -164,51 +167,45 @@ class Viterbi:
             at, place = at[keep], place[keep]
             if length <= 4:
                 known[at[width[at] == length]] = True
-            if len(at):
-                edges[length] = (np.full(len(data) + 1, -np.inf), np.zeros(len(data) + 1, np.int32))
-                edges[length][0][at + length], edges[length][1][at + length] = scores[place], ids[place]
+            edges[length] = (at + length, scores[place], ids[place])
         starts = np.flatnonzero(lead)
-        spelled = ~np.repeat(known[starts], np.diff(np.append(starts, len(data))))
-        values, ids = edges.setdefault(1, (np.full(len(data) + 1, -np.inf), np.zeros(len(data) + 1, np.int32)))
-        at = np.flatnonzero(spelled)
-        values[at + 1], ids[at + 1] = self.pieces.single_score, np.array(self.pieces.single, np.int32)[data[at]]
+        at = np.flatnonzero(~np.repeat(known[starts], np.diff(np.append(starts, len(data)))))
+        spelled = (at + 1, np.full(len(at), self.pieces.single_score), np.array(self.pieces.single, np.int32)[data[at]])
+        edges[1] = tuple(map(np.concatenate, zip(edges[1], spelled, strict=True))) if 1 in edges else spelled
         return edges
 
-    def __call__(self, data: np.ndarray, begin: np.ndarray, size: np.ndarray):
+    def _search(self, data: np.ndarray, begin: np.ndarray, size: np.ndarray):
         """For the words ``data[begin:begin + size]``, which follow each other: score, what the
         second segmentation loses, the ids of all words and the number of ids of each."""
-        edges = self._edges(data, np.repeat(begin + size, size))
-        # Positions of a word are shifted by its number, so each has a place for its start and its end.
         own = np.arange(len(begin))
+        word = np.repeat(own, size)
+        # Positions of a word are shifted by its number, so each has a place for its start and its end.
         base = begin + own
+        edges = []
+        for length, (end, scores, ids) in self._edges(data, (begin + size)[word]).items():
+            offset = end - begin[word[end - 1]]
+            order = np.argsort(offset, kind="stable")
+            cuts = np.searchsorted(offset[order], np.arange(size.max(initial=0) + 2))
+            edges.append((length, (end + word[end - 1])[order], scores[order], ids[order], cuts))
         first, second = np.full(len(data) + len(begin), -np.inf), np.full(len(data) + len(begin), -np.inf)
-        back = np.zeros(len(first), np.int32)
+        back, name = np.zeros(len(first), np.int32), np.zeros(len(first), np.int32)
         first[base] = 0
-        order = np.argsort(-size, kind="stable")
-        active = np.searchsorted(-size[order], -np.arange(size.max(initial=0) + 1), "right")
-        for offset in range(1, len(active)):
-            words = order[:active[offset]]
-            at, end = base[words] + offset, begin[words] + offset
-            top, next_, choice = np.full(len(at), -np.inf), np.full(len(at), -np.inf), np.zeros(len(at), np.int32)
-            for length, (scores, _) in edges.items():
-                if length <= offset:
-                    score = scores[end]
-                    value = first[at - length] + score
-                    next_ = np.maximum(np.maximum(next_, np.minimum(top, value)), second[at - length] + score)
-                    better = value > top
-                    top = np.where(better, value, top)
-                    choice[better] = length
-            first[at], second[at], back[at] = top, next_, choice
+        for offset in range(1, int(size.max(initial=0)) + 1):
+            for length, places, scores, ids, cuts in edges:
+                a, b = cuts[offset], cuts[offset + 1]
+                if a < b:
+                    at, score = places[a:b], scores[a:b]
+                    value, top = first[at - length] + score, first[at]
+                    second[at] = np.maximum(np.maximum(second[at], np.minimum(top, value)), second[at - length] + score)
+                    better = np.flatnonzero(value > top)
+                    at = at[better]
+                    first[at], back[at], name[at] = value[better], length, ids[a:b][better]
         left, steps = size.copy(), []
         words = own[size > 0]
         while len(words):
-            length = back[base[words] + left[words]]
-            ids = np.zeros(len(words), np.int32)
-            for k, (_, names) in edges.items():
-                hit = length == k
-                ids[hit] = names[begin[words[hit]] + left[words[hit]]]
-            steps.append((words, ids))
-            left[words] -= length
+            at = base[words] + left[words]
+            steps.append((words, name[at]))
+            left[words] -= back[at]
             words = words[left[words] > 0]
         number = np.zeros(len(begin), np.int64)
         for words, _ in steps:
@@ -219,6 +216,29 @@ class Viterbi:
         last = base + size
         return first[last], first[last] - second[last], flat, number
 
+    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray):
+        """``_search`` for distinct words anywhere in ``data`` with sorted hashes ``keys``; words
+        seen before in this task are looked up."""
+        known, score, loss, begin, count, ids = self.memory
+        place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        new = np.flatnonzero(known[place] != keys)
+        if len(new):
+            size = (ends - starts)[new]
+            found = self._search(data[_expand(starts[new], size)], np.cumsum(size) - size, size)
+            if len(known) > _REMEMBERED:  # start again with the words of this chunk
+                old = np.unique(place[known[place] == keys])
+                ids = ids[_expand(begin[old], count[old])]
+                known, score, loss, count = known[old], score[old], loss[old], count[old]
+                begin = np.cumsum(count) - count
+            merged = np.append(known, keys[new])
+            order = np.argsort(merged, kind="stable")
+            self.memory = (merged[order], np.append(score, found[0])[order], np.append(loss, found[1])[order],
+                           np.append(begin, len(ids) + np.cumsum(found[3]) - found[3])[order],
+                           np.append(count, found[3])[order], np.append(ids, found[2]))
+            known, score, loss, begin, count, ids = self.memory
+            place = np.searchsorted(known, keys)
+        return score[place], loss[place], begin[place], count[place], ids
+
 
 def _expand(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The indices of the ranges ``begin:begin + size``, one after the other."""
@@ -234,12 +254,10 @@ def _segmented(chunk: Chunk, search: Viterbi, n: int):
     starts = np.flatnonzero(new)
     ends = np.append(starts[1:], len(data))
     bounds = np.searchsorted(starts, offsets)
-    _, one, number = np.unique(span_hashes(prefix_hashes(data), starts, ends), return_index=True, return_inverse=True)
-    size = (ends - starts)[one]
-    begin = np.cumsum(size) - size
-    score, loss, ids, count = search(data[_expand(starts[one], size)], begin, size)
+    keys, one, number = np.unique(span_hashes(prefix_hashes(data), starts, ends), return_index=True, return_inverse=True)
+    score, loss, begin, count, ids = search(data, starts[one], ends[one], keys)
     at = np.append(0, np.cumsum(count[number]))
-    flat = ids[_expand((np.cumsum(count) - count)[number], count[number])]
+    flat = ids[_expand(begin[number], count[number])]
     sums = np.append(0, np.cumsum(score[number]))[bounds]
     others = []
     for text, total in enumerate(np.diff(sums)) if n > 1 else ():
