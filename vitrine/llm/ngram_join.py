@@ -3,8 +3,10 @@
 Every document is the set of its distinct word n-grams. Two sets can only
 reach the threshold if they share an n-gram among the first few of a common
 order, so documents meet on those prefixes alone. The order puts frequent
-n-grams last, which keeps the groups that meet small. Pairs then pass the
-length, positional and suffix filters and are verified once on the full sets.
+n-grams last, which keeps the groups that meet small. Prefixes are a little
+longer than they must be, so matching sets share not one n-gram in them but a
+fiftieth of their size. Pairs then pass the length, positional and suffix
+filters and are verified once on the full sets.
 
 Copies cost nothing extra: equal sets are one class from the start, and a
 group that meets on an n-gram first links its members to two hubs. Only pairs
@@ -26,8 +28,9 @@ from vitrine.operators.graph import connected_components
 
 #: N-grams with more than this share of all occurrences are ordered by their
 #: count; so there are at most FREQUENT of them, 16 bytes each.
-FREQUENT = 1 << 19
+FREQUENT = 1 << 21
 _BINS = 16
+_SHARED = 50
 
 
 def document_ngrams(chunk: Chunk, n: int) -> Iterator[np.ndarray]:
@@ -103,7 +106,7 @@ def _profiles(documents: DataFrame, n: int, percent: int) -> DataFrame:
                     h2.append(int(mix(own ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64)))
                     bins.append(np.bincount(own >> np.uint64(60), minlength=_BINS).astype(np.int32))
                     # The least overlap with a set of any size that can match is percent of this one.
-                    length = size - -(-size * percent // 100) + 1 if size else 0
+                    length = size - -(-size * percent // 100) + max(1, size // _SHARED) if size else 0
                     if len(grams) and size:
                         at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
                         hit = np.flatnonzero(grams[at] == own)
@@ -147,15 +150,19 @@ def _least_overlap(percent: int):
 
 
 def _filtered(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Distinct (a, b) of ``pairs`` (a, na, pa, b, nb, pb) that pass the filters."""
+    """Pairs (a, b, common, pa, pb) that pass the filters, with their sizes na and nb.
+
+    ``common`` counts the n-grams on which they met, the first of them at ``pa``
+    and ``pb`` of the two prefixes.
+    """
     enough = _least_overlap(percent)
-    first = (pairs.where((F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent))
-             .groupBy("a", "b", "na", "nb").agg(F.min(F.struct("pa", "pb")).alias("p"))
-             .where(enough(F.least(F.col("na") - F.col("p.pa"), F.col("nb") - F.col("p.pb")))))
-    left = classes.select(F.col("rep").alias("a"), F.col("bins").alias("ba"))
-    right = classes.select(F.col("rep").alias("b"), F.col("bins").alias("bb"))
-    common = F.aggregate(F.zip_with("ba", "bb", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    return first.join(left, "a").join(right, "b").where(enough(common)).select("a", "b", "na", "nb")
+    side = lambda x: classes.select(F.col("rep").alias(x), F.col("n_shingles").alias(f"n{x}"), F.col("bins").alias(f"b{x}"))
+    inside = F.aggregate(F.zip_with("ba", "bb", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+    sized = pairs.join(side("a"), "a").join(side("b"), "b")
+    return sized.where(
+        (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
+        & (F.col("common") >= F.greatest(F.lit(1), F.floor(F.least("na", "nb") / _SHARED)))
+        & enough(F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb"))) & enough(inside)).select("a", "b", "na", "nb")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -172,43 +179,42 @@ def near_duplicate_classes(documents: DataFrame, n: int = 5, percent: int = 80)
     is at least ``percent`` hundredths; component_id is the smallest doc_id
     reachable by links. A-Z count as lower case. A text with fewer than ``n``
     words is one n-gram; an empty or null text has none and links with nothing.
-    Rows with a null doc_id keep a null component and take no part; repeated
-    doc_ids are returned as often as they come. Other columns are ignored.
+    Rows with a null doc_id keep a null component and take no part; doc_id must
+    be unique otherwise. Other columns are ignored.
     """
     scratch = Scratch(documents.sparkSession, "ngram-join")
     profiles = scratch.keep(_profiles(documents, n, percent), "profiles")
     usable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = usable.groupBy("h1", "h2", "n_shingles").agg(F.min("doc_id").alias("rep"))
-    classes = scratch.keep(
-        usable.withColumnRenamed("doc_id", "rep").join(copies, ["rep", "h1", "h2", "n_shingles"], "left_semi")
-        .select("rep", "n_shingles", "bins", "prefix").dropDuplicates(["rep"]), "classes")
-    postings = classes.select("rep", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("pos", "gram"))
-    hubs = (postings.groupBy("gram").agg(F.min(F.struct("rep", "size", "pos")).alias("low"),
-                                         F.max(F.struct("rep", "size", "pos")).alias("high"))
-            .where("low.rep < high.rep"))
+    keys = ["h1", "h2", "n_shingles"]
+    classes = scratch.keep(usable.join(copies, keys).where("doc_id = rep").select("rep", "n_shingles", "bins", "prefix"), "classes")
+    postings = classes.select("rep", F.explode("prefix").alias("gram"))
+    hubs = postings.groupBy("gram").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
     met = scratch.keep(postings.join(hubs, "gram"), "met")
 
-    def with_hub(hub: str) -> DataFrame:
-        return met.where(f"rep != {hub}.rep").select(
-            F.least("rep", f"{hub}.rep").alias("a"), F.greatest("rep", f"{hub}.rep").alias("b"),
-            *[F.when(F.col("rep") < F.col(f"{hub}.rep"), F.col(x)).otherwise(F.col(y)).alias(name)
-              for name, x, y in (("na", "size", f"{hub}.size"), ("nb", f"{hub}.size", "size"),
-                                 ("pa", "pos", f"{hub}.pos"), ("pb", f"{hub}.pos", "pos"))])
-
-    sets = scratch.keep(_sets(documents, met.select("rep").distinct(), n).dropDuplicates(["rep"]), "sets")
-    tried = scratch.keep(_filtered(with_hub("low").unionByName(with_hub("high")), classes, percent), "tried")
+    # A document with a match shares at least this many n-grams with others.
+    shared = F.greatest(F.lit(1), F.floor(F.col("n_shingles") / _SHARED))
+    wanted = met.groupBy("rep").count().join(classes, "rep").where(F.col("count") >= shared).select("rep")
+    sets = scratch.keep(_sets(documents, wanted, n), "sets")
+    to_hub = lambda hub: met.where(F.col("rep") != F.col(hub)).select(F.least("rep", hub).alias("a"), F.greatest("rep", hub).alias("b"))
+    starred = (to_hub("low").unionByName(to_hub("high")).groupBy("a", "b").agg(F.count("*").alias("common"))
+               .withColumn("pa", F.lit(0)).withColumn("pb", F.lit(0)))
+    tried = scratch.keep(_filtered(starred, classes, percent), "tried")
     links = scratch.keep(_verified(tried, sets, percent), "links")
     parts = scratch.keep(connected_components(links, "a", "b"), "parts")
 
     # What the hubs have not joined: members of one group in different components.
-    placed = met.select("gram", "rep", "size", "pos").join(
+    placed = met.select("gram", "rep").join(
         parts.withColumnRenamed("node", "rep"), "rep", "left").withColumn("part", F.coalesce("component", "rep"))
     mixed = placed.groupBy("gram").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("gram")
-    open_ = scratch.keep(placed.join(mixed, "gram", "left_semi").select("gram", "rep", "size", "pos", "part"), "open")
-    x = open_.select("gram", F.col("rep").alias("a"), F.col("size").alias("na"), F.col("pos").alias("pa"), F.col("part").alias("qa"))
-    y = open_.select("gram", F.col("rep").alias("b"), F.col("size").alias("nb"), F.col("pos").alias("pb"), F.col("part").alias("qb"))
-    near = (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent)
-    across = x.join(y, (x.gram == y.gram) & (F.col("a") < F.col("b")) & (F.col("qa") != F.col("qb")) & near)
+    open_ = placed.join(mixed, "gram", "left_semi").join(wanted, "rep", "left_semi").join(
+        classes.select("rep", F.col("n_shingles").alias("size"), "prefix"), "rep")
+    open_ = scratch.keep(open_.select("gram", "rep", "part", "size", F.array_position("prefix", F.col("gram")).alias("pos")), "open")
+    x, y = (open_.select("gram", *[F.col(c).alias(f"{c}_{k}") for c in ("rep", "part", "size", "pos")]) for k in "ab")
+    across = (x.join(y, "gram").where("rep_a < rep_b and part_a != part_b").where(
+        (F.col("size_a") * 100 >= F.col("size_b") * percent) & (F.col("size_b") * 100 >= F.col("size_a") * percent))
+        .groupBy(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
+        .agg(F.count("*").alias("common"), (F.min("pos_a") - 1).alias("pa"), (F.min("pos_b") - 1).alias("pb")))
     rest = _filtered(across, classes, percent).join(tried, ["a", "b"], "left_anti")
     more = scratch.keep(_verified(rest, sets, percent), "more")
     joined = links.unionByName(more)
@@ -218,7 +224,6 @@ def near_duplicate_classes(documents: DataFrame, n: int = 5, percent: int = 80)
 
     names = copies.join(final, copies.rep == final.node, "left").select(
         "h1", "h2", "n_shingles", F.coalesce("component", "rep").alias("class"))
-    keys = ["h1", "h2", "n_shingles"]
     return profiles.join(names, keys, "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.when(F.col("doc_id").isNotNull(), F.col("class")))
