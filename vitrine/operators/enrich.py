@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.predicates import normalized
-from vitrine.session import checked_broadcast
 from vitrine.sources.tables import RetailTables
 
 FAMILY_LEVEL4 = "FN4"  # code type of the level-4 product family labels
@@ -26,7 +25,7 @@ def family_labels(code_labels: DataFrame, code_type: str = FAMILY_LEVEL4) -> Dat
     labels = code_labels.where(F.col("code_type") == code_type).select(
         F.col("code").alias("family_code"), "label"
     )
-    return checked_broadcast(labels)
+    return labels
 
 
 def join_store(df: DataFrame, store: DataFrame) -> DataFrame:
@@ -36,12 +35,12 @@ def join_store(df: DataFrame, store: DataFrame) -> DataFrame:
     twice would repeat its lines, as a SQL join does; nothing is deduplicated.
     """
     stores = store.select("store_id", "store_name", "gln", "city")
-    return df.join(checked_broadcast(stores), "store_id", "left")
+    return df.join(stores, "store_id", "left")
 
 
-def join_article_ext(df: DataFrame, article_ext: DataFrame) -> DataFrame:
-    """Attach the level-4 family code by article_id (left join)."""
-    return df.join(article_ext.select("article_id", "family_code"), "article_id", "left")
+def join_article_ext(df: DataFrame, article_ext: DataFrame, columns=("family_code",)) -> DataFrame:
+    """Attach the level-4 family code, or other columns of the family table, by article_id (left join)."""
+    return df.join(article_ext.select("article_id", *columns), "article_id", "left")
 
 
 def join_article(df: DataFrame, article: DataFrame,
@@ -56,36 +55,30 @@ def join_code_label(df: DataFrame, code_label: DataFrame, code_type: str = FAMIL
     return df.join(family_labels(code_label, code_type), "family_code", "left")
 
 
-def article_dimension(t: RetailTables, normalize_codes: bool = False) -> DataFrame:
-    """One row per article_id known to the article master or the family table.
+def with_articles(facts: DataFrame, t: RetailTables, columns=("barcode", "family_code", "label"),
+                  normalize_codes: bool = False) -> DataFrame:
+    """Attach article columns to fact rows by article_id, with left joins that
+    share one shuffle of the facts.
 
-    Columns: article_id, barcode, status, retired_flag, list_price,
-    family_code, label, in_master (the article exists in the article master).
-    Both inputs are unique on article_id, so a fact row joined to this gets
-    exactly what separate left joins on the two tables would give.
+    ``columns`` may name barcode, status, retired_flag, list_price, family_code,
+    label and in_master (the article exists in the article master).
     """
-    articles = t.articles.select(
-        "article_id", "barcode", "status", "retired_flag", "list_price",
-        F.lit(True).alias("in_master"),
-    )
+    articles = t.articles.withColumn("in_master", F.lit(True))
     if normalize_codes:
         articles = articles.withColumns({
             "barcode": F.trim(F.col("barcode")),
             "status": normalized("status"),
             "retired_flag": normalized("retired_flag"),
         })
-    families = t.article_families.select("article_id", "family_code")
-    dim = articles.join(families, "article_id", "full")
-    return join_code_label(dim, t.code_labels).withColumn(
-        "in_master", F.coalesce(F.col("in_master"), F.lit(False))
-    )
-
-
-def with_articles(facts: DataFrame, t: RetailTables, columns=("barcode", "family_code", "label"),
-                  normalize_codes: bool = False) -> DataFrame:
-    """Left-join the article dimension onto fact rows by article_id."""
-    dim = article_dimension(t, normalize_codes).select("article_id", *columns)
-    return facts.join(dim, "article_id", "left")
+    of_family = [c for c in columns if c in ("family_code", "label")]
+    of_article = [c for c in columns if c not in of_family]
+    out = join_article(facts, articles, of_article) if of_article else facts
+    if "in_master" in of_article:
+        out = out.withColumn("in_master", F.coalesce("in_master", F.lit(False)))
+    if of_family:
+        families = join_code_label(t.article_families.select("article_id", "family_code"), t.code_labels)
+        out = join_article_ext(out, families, of_family)
+    return out
 
 
 def with_family_label(facts: DataFrame, t: RetailTables) -> DataFrame:

@@ -18,7 +18,7 @@ from vitrine.functions.predicates import valid_sales_line
 from vitrine.sources.tables import RetailTables
 
 BIG_AMOUNT = "decimal(38,4)"
-DISTINCT_RSD = 0.01        # relative standard deviation of the distinct-count sketch
+SKETCH_BITS = 14  # 2**14 registers: exact or nearly so for the customers of a store-day
 PERCENTILE_ACCURACY = 10_000  # rank error of at most 1/accuracy of the tickets
 
 
@@ -26,11 +26,11 @@ def _valid(t: RetailTables) -> DataFrame:
     return t.receipt_lines.where(valid_sales_line())
 
 
-def approx_distinct_customers(t: RetailTables, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers(t: RetailTables, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct customer accounts per store and day."""
     lines = _valid(t).where(F.col("store_id").isNotNull() & F.col("party_id").isNotNull())
     return lines.groupBy("store_id", "doc_date").agg(
-        F.approx_count_distinct("party_id", rsd).alias("customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("party_id", bits)).alias("customers"))
 
 
 def ticket_value_quantiles(t: RetailTables, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -59,13 +59,17 @@ def approx_top_articles(t: RetailTables, k: int = 20) -> DataFrame:
 
 
 def audit_sample_per_store(t: RetailTables, k: int = 50, seed: int = 7) -> DataFrame:
-    """A repeatable random sample of k valid lines per store (NULL store is a stratum)."""
-    lines = t.receipt_lines.select(
-        "*", F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_key")
-    ).where(valid_sales_line())
-    w = Window.partitionBy("store_id").orderBy("_key")
+    """A repeatable random sample of k valid lines per store (NULL store is a stratum).
+
+    The draw depends on the seed and the lines alone; equal lines are told apart
+    by a copy number, so moving or rewriting the table changes nothing.
+    """
+    columns = ["ticket_no", "line_no", "store_id", "doc_date", "article_id", "line_total"]
+    lines = (_valid(t).groupBy(*columns).count().withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "count")))
+             .withColumn("_key", F.xxhash64(F.lit(seed), *columns, "_copy")))
+    w = Window.partitionBy("store_id").orderBy("_key", *columns, "_copy")
     picked = lines.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
-    return picked.select("ticket_no", "line_no", "store_id", "doc_date", "article_id", "line_total")
+    return picked.select(*columns)
 
 
 def store_day_revenue_anomalies(t: RetailTables, threshold: float = 3.0) -> DataFrame:

@@ -187,8 +187,11 @@ def customer_segments(t: RetailTables, k: int = SEGMENTS, seed: int = 1) -> Data
     features = spark.read.parquet(path)
     columns = ["spend", "visits", "avg_basket_value", "avg_basket_lines", "active_days", "span_days",
                "families", "discount_share", "return_share"]
+    # On a log scale a few very large accounts don't take a segment of their own.
+    scaled = [F.signum(c) * F.log1p(F.abs(c)) for c in columns]
+    features = features.select("*", *[x.alias(f"_log_{c}") for c, x in zip(columns, scaled, strict=True)])
     model = Pipeline(stages=[
-        VectorAssembler(inputCols=columns, outputCol="_raw"),
+        VectorAssembler(inputCols=[f"_log_{c}" for c in columns], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
         KMeans(featuresCol="_x", predictionCol="segment", k=k, seed=seed),
     ]).fit(features)

@@ -1,7 +1,7 @@
 """Replenishment forecast of weekly units per store and article.
 
 Per (store, article) the job takes units sold in the last ``window`` weeks
-before the forecast start and in the ``window`` weeks before those; weeks
+of seven days up to the last day with sales, and in the ``window`` weeks before those; weeks
 without sales count as zero. The level is the recent weekly mean and the trend
 the change between the two means per week. The trend is damped (Gardner and
 McKenzie's damped trend): the forecast for week h ahead is
@@ -29,8 +29,9 @@ DAMPING = 0.5
 def weekly_demand_forecast(t: RetailTables, start: dt.date = FORECAST_START, horizon: int = 4,
                            window: int = 4, damping: float = DAMPING) -> DataFrame:
     """Units forecast for the ``horizon`` weeks from ``start`` (a Monday)."""
-    week = F.trunc("doc_date", "week")
-    weeks_back = F.floor(F.datediff(F.lit(start), week) / 7)
+    last_day = t.receipt_lines.where(F.col("doc_date") < F.lit(start)).agg(F.max("doc_date")).first()[0] or start
+    # Weeks end on the last day with sales, so a week that has just begun counts no empty days.
+    weeks_back = F.floor(F.datediff(F.lit(last_day), "doc_date") / 7) + 1
     lines = (t.receipt_lines.where(valid_sales_line() & F.col("store_id").isNotNull()
                                    & F.col("article_id").isNotNull() & (F.col("doc_date") < F.lit(start)))
              .withColumn("_back", weeks_back))

@@ -20,7 +20,6 @@ from vitrine.functions.predicates import FLAG_SET, TILL_RECEIPT, valid_sales_lin
 from vitrine.operators.enrich import with_family_label
 from vitrine.operators.ranking import running_totals
 from vitrine.operators.sessions import number_sessions
-from vitrine.session import checked_broadcast
 from vitrine.sources.tables import RetailTables
 
 BIG_AMOUNT = "decimal(38,4)"
@@ -181,7 +180,7 @@ def sales_rollup_store_family_month(t: RetailTables) -> DataFrame:
 
 def store_revenue_rank(t: RetailTables) -> DataFrame:
     """Dense rank of each store by revenue within each day."""
-    stores = checked_broadcast(t.stores.select("store_id", "store_name"))
+    stores = t.stores.select("store_id", "store_name")
     daily = daily_store_revenue(t).join(stores, "store_id", "left")
     w = Window.partitionBy("doc_date").orderBy(F.col("revenue").desc_nulls_last())
     return daily.select("doc_date", "store_id", "store_name", "revenue",

@@ -1,12 +1,11 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""Session helpers: the shared work folder."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 _LOCAL_WORK_DIRS: dict[str, str] = {}
 
@@ -44,13 +43,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{work_dir(spark)}/vitrine/checkpoints")
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
-
-    Meant for dimension tables whose size is small by nature (stores, code
-    lists). The row count of a plain Parquet table comes from file footers, so
-    the check is cheap; above the bound the join falls back to a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
