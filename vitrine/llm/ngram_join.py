@@ -211,8 +211,13 @@ def near_duplicate_classes(documents: DataFrame, n: int = 5, percent: int = 80)
         classes.select("rep", F.col("n_shingles").alias("size"), "prefix"), "rep")
     open_ = scratch.keep(open_.select("gram", "rep", "part", "size", F.array_position("prefix", F.col("gram")).alias("pos")), "open")
     x, y = (open_.select("gram", *[F.col(c).alias(f"{c}_{k}") for c in ("rep", "part", "size", "pos")]) for k in "ab")
+    # Before the k-th common n-gram, all but k - 1 belong to one set alone. Only the
+    # first few common ones are asked for, so later ones need not meet this bound.
+    room = F.least(F.col("size_a") - F.col("pos_a"), F.col("size_b") - F.col("pos_b")) + F.greatest(
+        F.lit(1), F.floor(F.least("size_a", "size_b") / _SHARED))
     across = (x.join(y, "gram").where("rep_a < rep_b and part_a != part_b").where(
-        (F.col("size_a") * 100 >= F.col("size_b") * percent) & (F.col("size_b") * 100 >= F.col("size_a") * percent))
+        (F.col("size_a") * 100 >= F.col("size_b") * percent) & (F.col("size_b") * 100 >= F.col("size_a") * percent)
+        & (room * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent))
         .groupBy(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
         .agg(F.count("*").alias("common"), (F.min("pos_a") - 1).alias("pa"), (F.min("pos_b") - 1).alias("pb")))
     rest = _filtered(across, classes, percent).join(tried, ["a", "b"], "left_anti")
