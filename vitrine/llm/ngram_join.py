@@ -129,43 +129,45 @@ def _profiles(documents: DataFrame, n: int, percent: int) -> DataFrame:
         profile, "doc_id long, n_shingles long, h1 long, h2 long, bins array<int>, prefix array<long>")
 
 
-def _sets(documents: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """(rep, grams) of the wanted documents."""
-    def grams(batches):
-        for batch in batches:
-            for chunk in chunks(batch.column(1)):
-                own = list(document_ngrams(chunk, n))
-                bounds = np.zeros(len(own) + 1, np.int32)
-                np.cumsum([len(g) for g in own], out=bounds[1:])
-                yield pa.record_batch({"rep": batch.column(0).slice(chunk.first, len(own)),
-                                       "grams": pa.ListArray.from_arrays(bounds, np.concatenate(own).view(np.int64))})
-
-    texts = documents.select(F.col("doc_id").alias("rep"), "text").join(wanted, "rep", "left_semi")
-    return texts.mapInArrow(grams, "rep long, grams array<long>")
-
-
 def _least_overlap(percent: int):
     """|x & y| >= t / (1 + t) * (|x| + |y|) in whole numbers."""
     return lambda overlap: overlap * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
 
 
-def _filtered(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, common, pa, pb) that pass the filters, with their sizes na and nb.
+def _filtered(meetings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that pass the filters.
 
-    ``common`` counts the n-grams on which they met, the first of them at ``pa``
-    and ``pb`` of the two prefixes.
+    A row of ``meetings`` is an n-gram that two sets share: ``a`` and ``b``,
+    their sizes ``na`` and ``nb``, and its places ``pa`` and ``pb`` in the prefixes.
     """
     enough = _least_overlap(percent)
-    side = lambda x: classes.select(F.col("rep").alias(x), F.col("n_shingles").alias(f"n{x}"), F.col("bins").alias(f"b{x}"))
+    shared = F.greatest(F.lit(1), F.floor(F.least("na", "nb") / _SHARED))
+    room = F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb"))
+    # Before the k-th common n-gram, all but k - 1 belong to one set alone. Only the
+    # first few common ones are asked for, so later ones need not meet this bound.
+    pairs = (meetings.where((F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & enough(room + shared - 1))
+             .groupBy("a", "b", "na", "nb").agg(F.count("*").alias("common"), F.min("pa").alias("pa"), F.min("pb").alias("pb"))
+             .where((F.col("common") >= shared) & enough(room)).select("a", "b", "na", "nb"))
+    side = lambda x: classes.select(F.col("rep").alias(x), F.col("bins").alias(f"b{x}"))
     inside = F.aggregate(F.zip_with("ba", "bb", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    sized = pairs.join(side("a"), "a").join(side("b"), "b")
-    return sized.where(
-        (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
-        & (F.col("common") >= F.greatest(F.lit(1), F.floor(F.least("na", "nb") / _SHARED)))
-        & enough(F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb"))) & enough(inside)).select("a", "b", "na", "nb")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(enough(inside)).select("a", "b", "na", "nb")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(scratch: Scratch, pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs whose full sets reach the threshold; only their texts are read again."""
+    def grams(batches):
+        for batch in batches:
+            for chunk in chunks(batch.column(1)):
+                own = list(document_ngrams(chunk, n))
+                bounds = np.zeros(len(own) + 1, np.int32)
+                np.cumsum([len(g) for g in own], out=bounds[1:])
+                yield pa.record_batch({"rep": batch.column(0).slice(chunk.first, len(own)),
+                                       "grams": pa.ListArray.from_arrays(bounds, np.concatenate(own).view(np.int64))})
+
+    # As a table of known size, a short list of ids spares the texts a shuffle.
+    wanted = scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct(), "wanted")
+    texts = documents.select(F.col("doc_id").alias("rep"), "text").join(wanted, "rep", "left_semi")
+    sets = scratch.keep(texts.mapInArrow(grams, "rep long, grams array<long>"), "sets")
     left = sets.select(F.col("rep").alias("a"), F.col("grams").alias("ga"))
     right = sets.select(F.col("rep").alias("b"), F.col("grams").alias("gb"))
     same = F.size(F.array_intersect("ga", "gb"))
@@ -188,43 +190,37 @@ def near_duplicate_classes(documents: DataFrame, n: int = 5, percent: int = 80)
     copies = usable.groupBy("h1", "h2", "n_shingles").agg(F.min("doc_id").alias("rep"))
     keys = ["h1", "h2", "n_shingles"]
     classes = scratch.keep(usable.join(copies, keys).where("doc_id = rep").select("rep", "n_shingles", "bins", "prefix"), "classes")
-    postings = classes.select("rep", F.explode("prefix").alias("gram"))
-    hubs = postings.groupBy("gram").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
+    postings = classes.select("rep", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("pos", "gram")).repartition("gram")
+    member = F.struct("rep", "size", "pos")
+    hubs = postings.groupBy("gram").agg(F.min(member).alias("low"), F.max(member).alias("high")).where("low.rep < high.rep")
     met = scratch.keep(postings.join(hubs, "gram"), "met")
 
-    # A document with a match shares at least this many n-grams with others.
-    shared = F.greatest(F.lit(1), F.floor(F.col("n_shingles") / _SHARED))
-    wanted = met.groupBy("rep").count().join(classes, "rep").where(F.col("count") >= shared).select("rep")
-    sets = scratch.keep(_sets(documents, wanted, n), "sets")
-    to_hub = lambda hub: met.where(F.col("rep") != F.col(hub)).select(F.least("rep", hub).alias("a"), F.greatest("rep", hub).alias("b"))
-    starred = (to_hub("low").unionByName(to_hub("high")).groupBy("a", "b").agg(F.count("*").alias("common"))
-               .withColumn("pa", F.lit(0)).withColumn("pb", F.lit(0)))
+    def meeting(rows: DataFrame, x, y) -> DataFrame:
+        return rows.select(*[v[c].alias(f"{name}{k}" if name else k) for k, v in (("a", x), ("b", y))
+                             for c, name in (("rep", ""), ("size", "n"), ("pos", "p"))])
+
+    to_hub = lambda hub, rows: meeting(rows, F.least(member, F.col(hub)), F.greatest(member, F.col(hub)))
+    starred = to_hub("low", met.where("rep != low.rep")).unionByName(to_hub("high", met.where("rep != low.rep and rep != high.rep")))
     tried = scratch.keep(_filtered(starred, classes, percent), "tried")
-    links = scratch.keep(_verified(tried, sets, percent), "links")
+    links = scratch.keep(_verified(scratch, tried, documents, n, percent), "links")
     parts = scratch.keep(connected_components(links, "a", "b"), "parts")
 
     # What the hubs have not joined: members of one group in different components.
-    placed = met.select("gram", "rep").join(
-        parts.withColumnRenamed("node", "rep"), "rep", "left").withColumn("part", F.coalesce("component", "rep"))
+    # A document with a match shares at least this many n-grams with others.
+    shared = F.greatest(F.lit(1), F.floor(F.col("size") / _SHARED))
+    wanted = met.groupBy("rep", "size").count().where(F.col("count") >= shared).select("rep")
+    placed = met.select("gram", "rep", "size", "pos").join(wanted, "rep", "left_semi").join(
+        parts.withColumnRenamed("node", "rep"), "rep", "left").withColumn("part", F.coalesce("component", "rep")).drop("component")
     mixed = placed.groupBy("gram").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("gram")
-    open_ = placed.join(mixed, "gram", "left_semi").join(wanted, "rep", "left_semi").join(
-        classes.select("rep", F.col("n_shingles").alias("size"), "prefix"), "rep")
-    open_ = scratch.keep(open_.select("gram", "rep", "part", "size", F.array_position("prefix", F.col("gram")).alias("pos")), "open")
-    x, y = (open_.select("gram", *[F.col(c).alias(f"{c}_{k}") for c in ("rep", "part", "size", "pos")]) for k in "ab")
-    # Before the k-th common n-gram, all but k - 1 belong to one set alone. Only the
-    # first few common ones are asked for, so later ones need not meet this bound.
-    room = F.least(F.col("size_a") - F.col("pos_a"), F.col("size_b") - F.col("pos_b")) + F.greatest(
-        F.lit(1), F.floor(F.least("size_a", "size_b") / _SHARED))
-    across = (x.join(y, "gram").where("rep_a < rep_b and part_a != part_b").where(
-        (F.col("size_a") * 100 >= F.col("size_b") * percent) & (F.col("size_b") * 100 >= F.col("size_a") * percent)
-        & (room * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent))
-        .groupBy(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
-        .agg(F.count("*").alias("common"), (F.min("pos_a") - 1).alias("pa"), (F.min("pos_b") - 1).alias("pb")))
-    rest = _filtered(across, classes, percent).join(tried, ["a", "b"], "left_anti")
-    more = scratch.keep(_verified(rest, sets, percent), "more")
+    open_ = scratch.keep(placed.join(mixed, "gram", "left_semi"), "open")
+    x, y = (open_.select("gram", F.col("rep").alias(k), F.col("size").alias(f"n{k}"), F.col("pos").alias(f"p{k}"),
+                         F.col("part").alias(f"part_{k}")) for k in "ab")
+    across = x.join(y, "gram").where("a < b and part_a != part_b")
+    rest = scratch.keep(_filtered(across, classes, percent), "rest").join(tried, ["a", "b"], "left_anti")
+    more = scratch.keep(_verified(scratch, rest, documents, n, percent), "more")
     joined = links.unionByName(more)
     final = scratch.keep(connected_components(joined, "a", "b"), "final")
-    for name in ("met", "sets", "tried", "open", "parts", "links", "more"):
+    for name in ("met", "wanted", "sets", "tried", "open", "rest", "parts", "links", "more"):
         scratch.drop(name)
 
     names = copies.join(final, copies.rep == final.node, "left").select(
