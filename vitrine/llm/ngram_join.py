@@ -26,9 +26,10 @@ from vitrine.llm.scratch import Scratch
 from vitrine.llm.textbytes import Chunk, chunks, mix, prefix_hashes, span_hashes
 from vitrine.operators.graph import connected_components
 
-#: N-grams with more than this share of all occurrences are ordered by their
-#: count; so there are at most FREQUENT of them, 16 bytes each.
-FREQUENT = 1 << 21
+#: N-grams are ordered by the count of their hash range. The table of counts has
+#: this many ranges, 4 bytes each, at every size of the corpus.
+BUCKETS = 1 << 22
+PARTS = 1 << 10
 _BINS = 16
 _SHARED = 50
 
@@ -53,48 +54,51 @@ def document_ngrams(chunk: Chunk, n: int) -> Iterator[np.ndarray]:
             yield words[:0]
 
 
-def _frequent(documents: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams above the FREQUENT share, sorted, with their rank by count.
+def _bucket(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
 
-    An n-gram of that share overall has it in some partition, so each task
-    sends only what is frequent among its own rows. The counts only decide an
-    order; the join is exact for any order that all documents share.
+
+def _gram_counts(documents: DataFrame, n: int) -> np.ndarray:
+    """How many n-grams of all documents fall in each of the BUCKETS hash ranges.
+
+    The counts only decide an order; the join is exact for any order that all
+    documents share. Each task sends its counts in PARTS pieces, so the table
+    is added up in pieces as well.
     """
     def count(batches):
-        seen: list[np.ndarray] = []
-        total = 0
+        counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for chunk in chunks(batch.column(0)):
-                grams = [g for g in document_ngrams(chunk, n) if len(g)]
-                if grams:
-                    keys, counts = np.unique(np.concatenate(grams), return_counts=True)
-                    total += int(counts.sum())
-                    often = counts >= max(2, counts.sum() / FREQUENT)
-                    seen.append(np.stack([keys[often], counts[often].astype(np.uint64)]))
-        keys, counts = np.concatenate(seen, axis=1) if seen else np.zeros((2, 0), np.uint64)
-        keys = np.append(keys, np.uint64(0)).view(np.int64)
-        yield pa.record_batch({"gram": keys, "n": np.append(counts.astype(np.int64), 0),
-                               "total": np.append(np.zeros(len(counts), np.int64), total)})
-
-    counted = (documents.select("text").mapInArrow(count, "gram long, n long, total long")
-               .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
-    total = F.broadcast(counted.groupBy().agg((F.sum("total") / FREQUENT).alias("least")))
-    rows = counted.join(total, F.col("n") > F.greatest(F.lit(8), "least")).select("gram", "n").toPandas()
-    grams = rows["gram"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(grams)
-    rank = np.empty(len(grams), np.uint64)
-    rank[np.lexsort((grams, rows["n"].to_numpy()))] = np.arange(len(grams), dtype=np.uint64)
-    return grams[order], rank[order]
+                counts += np.bincount(np.concatenate([_bucket(g) for g in document_ngrams(chunk, n)]), minlength=BUCKETS)
+        yield pieces(dict(enumerate(counts.reshape(PARTS, -1))))
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        yield pieces(sums)
+
+    def pieces(rows: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch({"part": pa.array(list(rows), pa.int32()),
+                                "counts": pa.array([c.tobytes() for c in rows.values()], pa.binary())})
+
+    schema = "part int, counts binary"
+    rows = documents.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toPandas()
+    table = np.zeros((PARTS, BUCKETS // PARTS), np.uint32)
+    for part, counts in zip(rows["part"], rows["counts"], strict=True):
+        table[part] = np.minimum(np.frombuffer(counts, np.int64), np.iinfo(np.uint32).max)
+    return table.ravel()
 
 
 def _profiles(documents: DataFrame, n: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, h1, h2, bins, prefix): the set's size, a 128-bit
     fingerprint, how many n-grams fall in each hash range, and its first n-grams."""
     spark = documents.sparkSession
-    frequent = spark.sparkContext.broadcast(_frequent(documents, n))
+    table = spark.sparkContext.broadcast(_gram_counts(documents, n))
 
     def profile(batches):
-        grams, rank = frequent.value
+        counts = table.value
         for batch in batches:
             ids = batch.column(0)
             for chunk in chunks(batch.column(1)):
@@ -107,13 +111,8 @@ def _profiles(documents: DataFrame, n: int, percent: int) -> DataFrame:
                     bins.append(np.bincount(own >> np.uint64(60), minlength=_BINS).astype(np.int32))
                     # The least overlap with a set of any size that can match is percent of this one.
                     length = size - -(-size * percent // 100) + max(1, size // _SHARED) if size else 0
-                    if len(grams) and size:
-                        at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
-                        hit = np.flatnonzero(grams[at] == own)
-                        if len(hit):
-                            rare = np.delete(own, hit)
-                            own = np.append(rare, own[hit][np.argsort(rank[at[hit]])])
-                    prefixes.append(own[:length].view(np.int64))
+                    rare_first = np.argsort(counts[_bucket(own)], kind="stable")
+                    prefixes.append(own[rare_first[:length]].view(np.int64))
                 k = len(sizes)
                 bounds = np.zeros(k + 1, np.int32)
                 np.cumsum([len(p) for p in prefixes], out=bounds[1:])
