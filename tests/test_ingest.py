@@ -1,5 +1,6 @@
 """Loads applied in pieces, twice, or all at once give the same tables."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -35,3 +36,21 @@ def test_ingest_rerun_adds_nothing(spark, sf0001):
     again = _rows(ingest.ingest_receipt_lines(spark, lines, f"{base}/t", f"{base}/q"))
     assert first == again
     assert spark.read.parquet(f"{base}/q").where(F.col("store_id").isNotNull()).count() == 0
+
+
+def test_small_upsert_rewrites_only_its_ticket_range(spark, sf0001):
+    lines = RetailTables.load(spark, sf0001).receipt_lines
+    target = tempfile.mkdtemp(prefix="upsert-") + "/t"
+
+    def files():
+        return {path: set(os.listdir(f"{target}/{path}")) for path in os.listdir(target) if path.startswith("_range=")}
+
+    before = _rows(ingest.upsert_receipt_lines(spark, lines, target, tickets_per_range=100))
+    old = files()
+    assert len(old) > 5
+    small = lines.where("ticket_no between 210 and 220")
+    assert small.count() > 0
+    after = _rows(ingest.upsert_receipt_lines(spark, small, target, tickets_per_range=100))
+    new = files()
+    assert after == before
+    assert [path for path in new if new[path] != old.get(path)] == ["_range=2"]

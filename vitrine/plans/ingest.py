@@ -19,7 +19,7 @@ from vitrine.sources.tables import RetailTables
 
 STOCK_COLUMNS = [f.name for f in STOCK_RECORDS.fields]
 UPSERT_KEY = ("ticket_no", "line_no")
-UPSERT_BUCKETS = 64  # hash buckets of the current-lines table, the unit of rewrite
+TICKETS_PER_RANGE = 1_000_000  # ticket numbers in one part of the current-lines table, the unit of rewrite
 
 
 def ingest_receipt_lines(spark: SparkSession, load: DataFrame, table: str, quarantine: str) -> DataFrame:
@@ -43,10 +43,6 @@ def ingest_stock_records(spark: SparkSession, records: DataFrame, table: str, qu
     return spark.read.schema(STOCK_RECORDS).parquet(table).select(*STOCK_COLUMNS)
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(*UPSERT_KEY), F.lit(UPSERT_BUCKETS)).cast("int")
-
-
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per (ticket_no, line_no): the latest loaded_at wins; among rows with
     the same latest loaded_at the greatest row wins, so the choice is repeatable."""
@@ -55,21 +51,26 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return best.select(*UPSERT_KEY, "_v.*").select(*RECEIPT_COLUMNS)
 
 
-def upsert_receipt_lines(spark: SparkSession, load: DataFrame, table: str) -> DataFrame:
+def upsert_receipt_lines(spark: SparkSession, load: DataFrame, table: str,
+                         tickets_per_range: int = TICKETS_PER_RANGE) -> DataFrame:
     """Merge one load into the current-lines table at ``table``, keyed by
-    (ticket_no, line_no). Only the hash buckets holding keys of the load are
-    rewritten; applying a load twice leaves the table unchanged."""
-    load = load.select(*RECEIPT_COLUMNS).withColumn("_bucket", _bucket())
+    (ticket_no, line_no). The table is partitioned by ranges of ticket numbers,
+    and tickets of one time have numbers close together, so a load rewrites few
+    ranges. Applying a load twice leaves the table unchanged. A table keeps the
+    ``tickets_per_range`` it was first written with."""
+    # Lines without a ticket number share the range below the first ticket.
+    ticket_range = F.floor(F.coalesce("ticket_no", F.lit(-1)) / tickets_per_range).cast("int")
+    load = load.select(*RECEIPT_COLUMNS)
     if table_exists(spark, table):
-        buckets = partition_values(load, "_bucket")
-        current = spark.read.parquet(table).where(F.col("_bucket").isin(buckets))
-        merged_input = current.select(*RECEIPT_COLUMNS).unionByName(load.select(*RECEIPT_COLUMNS))
+        touched = partition_values(load.select(ticket_range.alias("_range")), "_range")
+        current = spark.read.parquet(table).where(F.col("_range").isin(touched))
+        merged_input = current.select(*RECEIPT_COLUMNS).unionByName(load)
     else:
-        merged_input = load.select(*RECEIPT_COLUMNS)
+        merged_input = load
     staged = new_run_dir(spark, "upsert-stage")
-    latest_versions(merged_input).withColumn("_bucket", _bucket()).write.parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table))
+    latest_versions(merged_input).withColumn("_range", ticket_range).write.parquet(staged)
+    (spark.read.parquet(staged).repartition("_range").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("_range").parquet(table))
     return spark.read.parquet(table).select(*RECEIPT_COLUMNS)
 
 

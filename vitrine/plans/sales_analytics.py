@@ -52,11 +52,15 @@ def store_day_sales_totals(t: RetailTables) -> DataFrame:
 
 def family_day_sales(t: RetailTables) -> DataFrame:
     """Lines, units and revenue per level-4 family label and day."""
-    lines = with_family_label(_valid(t).select("article_id", "doc_date", "quantity", "line_total"), t)
-    return lines.groupBy("label", "doc_date").agg(
+    per_article = _valid(t).groupBy("article_id", "doc_date").agg(
         F.count(F.lit(1)).alias("lines"),
-        _sum("quantity").alias("units"),
-        _sum("line_total").alias("revenue"),
+        F.sum("quantity").alias("units"),
+        F.sum("line_total").alias("revenue"),
+    )
+    return with_family_label(per_article, t).groupBy("label", "doc_date").agg(
+        F.sum("lines").alias("lines"),
+        _sum("units").alias("units"),
+        _sum("revenue").alias("revenue"),
     )
 
 
@@ -165,13 +169,14 @@ def week_over_week_growth(t: RetailTables) -> DataFrame:
 
 def sales_rollup_store_family_month(t: RetailTables) -> DataFrame:
     """Revenue and units by (store, family label, month), (store, month), (month) and overall."""
-    lines = with_family_label(
-        _valid(t).select("article_id", "store_id", "doc_date", "quantity", "line_total"), t
-    ).withColumn("month", M.month_start())
-    rolled = lines.rollup("month", "store_id", "label").agg(
+    per_article = _valid(t).groupBy("article_id", "store_id", M.month_start().alias("month")).agg(
+        F.sum("quantity").alias("units"),
+        F.sum("line_total").alias("revenue"),
+    )
+    rolled = with_family_label(per_article, t).rollup("month", "store_id", "label").agg(
         F.grouping_id().alias("_gid"),
-        _sum("quantity").alias("units"),
-        _sum("line_total").alias("revenue"),
+        _sum("units").alias("units"),
+        _sum("revenue").alias("revenue"),
     )
     level = (F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2)
              .when(F.col("_gid") == 3, 1).otherwise(0))
@@ -200,13 +205,16 @@ def discount_depth_by_store(t: RetailTables) -> DataFrame:
 
 def margin_by_family(t: RetailTables) -> DataFrame:
     """Revenue, cost of goods sold and gross margin per family label and month."""
-    lines = (
+    per_article = (
         _valid(t).where(F.col("line_total").isNotNull() & F.col("unit_cost").isNotNull())
-        .select("article_id", "doc_date", "line_total", "unit_cost", "quantity")
+        .groupBy("article_id", M.month_start().alias("month")).agg(
+            F.sum("line_total").alias("revenue"),
+            F.sum(F.col("unit_cost") * F.col("quantity")).alias("cost"),
+        )
     )
-    monthly = with_family_label(lines, t).groupBy("label", M.month_start().alias("month")).agg(
-        _sum("line_total").alias("revenue"),
-        _sum(F.col("unit_cost") * F.col("quantity")).alias("cost"),
+    monthly = with_family_label(per_article, t).groupBy("label", "month").agg(
+        _sum("revenue").alias("revenue"),
+        _sum("cost").alias("cost"),
     )
     margin = (F.col("revenue") - F.col("cost")).cast(BIG_AMOUNT)
     return monthly.select("label", "month", "revenue", "cost", margin.alias("margin"),

@@ -38,7 +38,9 @@ def negative_stock_positions(t: RetailTables) -> DataFrame:
 
 def stock_by_family_depot(t: RetailTables) -> DataFrame:
     """Open stock units and value at list price per depot and family label."""
-    stock = _open(t).join(t.articles.select("article_id", "list_price"), "article_id", "inner")
+    # 19 digits leave the product with a list price all its decimals.
+    held = _open(t).groupBy("depot_id", "article_id").agg(F.sum("on_hand").cast("decimal(19,4)").alias("on_hand"))
+    stock = held.join(t.articles.select("article_id", "list_price"), "article_id", "inner")
     stock = with_family_label(stock, t)
     return stock.groupBy("depot_id", "label").agg(
         F.countDistinct("article_id").alias("articles"),
