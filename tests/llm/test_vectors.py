@@ -34,6 +34,19 @@ def test_links_equal_all_pairs(spark, made_up):
     assert got[519].component_id == 500
 
 
+def test_groups_of_close_copies_are_joined(spark):
+    """Each group alone fills the lists of its members; only links between groups join them."""
+    rnd = np.random.default_rng(2)
+    a, turn = np.eye(32)[0], np.eye(32)[1]
+    b = 0.97 * a + np.sqrt(1 - 0.97 ** 2) * turn
+    exact = [a] * 20 + [b] * 20
+    tight = [v + 0.002 * rnd.standard_normal(32) for v in (-a, -b) for _ in range(300)]
+    rows = [(i, v.tolist()) for i, v in enumerate([*exact, *tight, *rnd.standard_normal((2000, 32))])]
+    got = {r.vec_id: r for r in near_duplicate_vectors(frame(spark, rows)).collect()}
+    assert {(got[i].component_id, got[i].n_links) for i in range(40)} == {(0, 39)}
+    assert {(got[i].component_id, got[i].n_links) for i in range(40, 640)} == {(40, 599)}
+
+
 def test_neighbours_recall_order_and_ties(spark, made_up):
     good, bad = made_up
     x = np.array([v for _, v in good])
