@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.llm.neighbour_graph import near_duplicate_vectors
+from vitrine.llm.neighbour_graph import _recall, near_duplicate_vectors
 from vitrine.llm.neighbours import nearest_neighbours
 
 
@@ -47,6 +47,13 @@ def test_groups_of_close_copies_are_joined(spark):
     assert {(got[i].component_id, got[i].n_links) for i in range(40, 640)} == {(40, 599)}
 
 
+def test_small_groups_count_in_the_audit(spark):
+    """One large group is found whole, of ten pairs only half."""
+    large = [(i, 0, 0, 999) for i in range(300)]
+    pairs = [(1000 + 2 * i, 1000 + 2 * i, 1000 + 2 * i + i % 2, 1) for i in range(10)]
+    assert _recall(spark.createDataFrame(large + pairs, "a long, own long, b long, n long")) < 0.6
+
+
 def test_neighbours_recall_order_and_ties(spark, made_up):
     good, bad = made_up
     x = np.array([v for _, v in good])

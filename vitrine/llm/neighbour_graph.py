@@ -7,8 +7,8 @@ once, whether or not it stays on a list. A list full of members of its own group
 would hide the groups beside it, so it is enlarged by the nearest vectors outside
 the group. In the end the members of each group are compared block by block and
 their links counted. Each round adds new random cuts and an audit that compares a
-sample of vectors with all others; the descent goes on until the audit finds
-next to nothing new.
+sample of vectors with all others; the descent goes on until both find next to
+nothing new.
 """
 
 from __future__ import annotations
@@ -183,9 +183,11 @@ def _audited(vectors: DataFrame, parts: DataFrame, threshold: float, sample: int
 
 
 def _recall(audit: DataFrame) -> float:
-    """Share of the audited links whose ends are in one group."""
-    found, all_ = audit.agg(F.sum(F.when(F.col("own") == F.col("b"), F.col("n")).otherwise(0)), F.sum("n")).first()
-    return found / all_ if all_ else 1.0
+    """Share of the audited links whose ends are in one group. A vector with many links
+    weighs less by their number, so that every group counts the same."""
+    each = audit.groupBy("a").agg(F.sum("n").alias("all"), F.sum(F.when(F.col("own") == F.col("b"), F.col("n")).otherwise(0)).alias("found"))
+    weight = 1 / (F.col("all") + 1)
+    return each.agg(F.sum(weight * F.col("found") / F.col("all")) / F.sum(weight)).first()[0] or float(each.isEmpty())
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.99,
@@ -194,7 +196,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, recall:
 
     Vectors link when their cosine is at least ``threshold``; component_id is
     the smallest key reachable by links. The descent ends when an audit of about
-    ``sample`` vectors finds the share ``recall`` of their links. Vectors that
+    ``sample`` vectors finds the share ``recall`` of their links, and a round with new
+    random cuts has joined fewer than the remaining share of the groups. Vectors that
     are null, zero or hold null or non-finite components link with nothing. Keys must
     be unique; a null key gives a null component.
     """
@@ -206,6 +209,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, recall:
     good = scratch.keep(usable_rows.join(copies.select(F.col("rep").alias("id"), "copies"), "id"), "vectors")
     size, single = dimension(good, "vector"), good.select("id", "vector")
     lists = parts = None
+    joined = 0
     for turn in itertools.count():
         found = _cut_lists(single, size, threshold, seed + turn)
         if turn:
@@ -218,7 +222,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, recall:
         lists = scratch.keep(_shortened(found, parts), "lists")
         scratch.drop("found")
         audit = scratch.keep(_audited(single, parts, threshold, sample, seed + turn), "audit")
-        if _recall(audit) >= recall:
+        before, (joined, groups) = joined, parts.agg(*[F.coalesce(F.count_if(x), F.lit(0)) for x in (
+            F.col("node") != F.col("component"), F.col("node") == F.col("component"))]).first()
+        if _recall(audit) >= recall and joined - before <= (1 - recall) * groups:
             break
     near = _links_in_groups(good.join(parts.withColumnRenamed("node", "id"), "id"), threshold)
     known = copies.join(parts, copies["rep"] == parts["node"], "left").join(near, F.col("rep") == near["id"], "left").select(
