@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm.archives import arc_records, read_arc, read_warc, with_revisits, write_warc
-from vitrine.llm.maintext import main_text
+from vitrine.llm.maintext import blocks, main_text
 
 # Made-up page with the furniture that main text must not hold.
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><div class="cookie-notice"><p>We use cookies on
@@ -21,6 +21,18 @@ def test_main_text(spark):
     assert got[2] == got[3] == "" and got[4].count("word") == 3000
 
 
+@pytest.mark.parametrize(("page", "texts"), [
+    ("<html><head><meta charset=utf-8><title>T</title><script>a</script><body><p>One<p>Two", ["One", "Two"]),
+    ("<head><title>T</title><link rel=x>One<p>Two", ["One", "Two"]),
+    ("<p>One</p><button>More<p>Two</p><button>No</button><p>Three", ["One", "More", "Two", "Three"]),
+    ("<select><option>A<p>Two", ["A", "Two"]),
+    ("<object data=x><p>Two<object><object>no</object></object>", ["Two"]),
+    ("<p>One<script>no<p>no", ["One"]),
+])
+def test_elements_without_end_tag(page, texts):
+    assert blocks(page)[0] == texts
+
+
 def arc(version, records):
     fields = b"Archive-length\n" if version == 1 else b"Offset Filename Archive-length\n"
     head = b"%d 0 Made-up\nURL IP-address Archive-date Content-type %s" % (version, fields)

@@ -18,8 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Script, style and comments run to the end of the page if nothing ends them. A head without an end
+# tag ends at the first text or tag that belongs to the body; other elements without one are plain tags.
+_INSIDE = r"[^<]++|<(?!/?(?P=skip)\b)"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<skip>script|style|noscript|template|svg|select|textarea|button|iframe|object|head)\b.*?(?:</(?P=skip)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<code>script|style)\b.*?(?:</(?P=code)\s*>|\Z)"
+    r"|<head(?=[\s/>])[^>]*>(?:\s++|<!--.*?(?:-->|\Z)|<(?P<own>script|style)\b.*?(?:</(?P=own)\s*>|\Z)|<(?P<closed>noscript|template)\b.*?</(?P=closed)\s*>"
+    r"|<title\b[^>]*>[^<]*+(?:<(?!/?[a-z])[^<]*+)*+(?:</title\s*>)?|<(?:meta|link|base)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>)*+(?:</head\s*>)?"
+    r"|<(?P<skip>noscript|template|svg|select|textarea|button|iframe|object)\b"
+    rf"(?:{_INSIDE}|<(?P=skip)\b(?:{_INSIDE})*+</(?P=skip)\s*>)*+</(?P=skip)\s*>"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|(?P<text>[^<]+|<)", re.I | re.S)
 _CONTAINERS = frozenset("article aside blockquote details dialog div dl fieldset figure footer form header li main nav ol section table td tr ul".split())
 _BLOCKS = _CONTAINERS | frozenset("address body caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr html legend p pre summary th thead tbody".split())
