@@ -22,6 +22,13 @@ def test_counts_and_gain_on_unseen_texts(spark, sf001):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_short_words_are_contexts(spark):
+    texts = ["a b"] * 9 + ["c d"] * 9 + ["a b", "a d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 18).collect()}
+    assert got[18] > got[19] + 0.3
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, 2), (2, "", 2), (3, "a " * 9000, 2)], "doc_id long, text string, block int")
     assert {r.doc_id: r.n_tokens for r in score_texts(docs, F.lit(False)).collect()} == {1: 1, 2: 1, 3: 9001}

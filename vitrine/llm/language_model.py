@@ -1,10 +1,8 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Every context word of some length has a restaurant whose customers are the words
-that followed it; all restaurants share one parent, the restaurant of single
-words, whose own parent gives every word the same chance. (Words after a short
-word, which are mostly function words, go to the shared parent at once.) Each
-customer sits at a table with its word or opens a new one, and each new table
+Every word has a restaurant whose customers are the words that followed it; all
+restaurants share one parent, the restaurant of single words, whose own parent
+gives every word the same chance. Each customer sits at a table with its word or opens a new one, and each new table
 sends one customer to the parent. Gibbs sampling seats them again and again;
 predictions use the average over the sweeps after the first.
 
@@ -25,27 +23,24 @@ from vitrine.llm.scratch import Scratch
 from vitrine.llm.textbytes import chunks, mix, prefix_hashes, span_hashes
 
 END = np.uint64(0x5151_7E0F_7E27_0001)  # the token after the last word
-CONTEXT_BYTES = 12
 DISCOUNT, STRENGTH = 0.8, 1.0
 SWEEPS = 4
-_TEXT = 16 << 20
-_PACKED = "block long, ids array<long>, train array<boolean>, bounds array<int>, tokens array<int>, words array<long>, long array<boolean>"
+_TEXT = 4 << 20
+_PACKED = "block long, ids array<long>, train array<boolean>, bounds array<int>, tokens array<int>, words array<long>"
 
 
 def _pack(documents: DataFrame, training: Column) -> DataFrame:
-    """Blocks of texts: their tokens as places in a sorted list of distinct word hashes,
-    and which of those are long enough to be a context."""
+    """Blocks of texts: their tokens as places in a sorted list of distinct word hashes."""
     def pack(batches):
         held, size = [], 0
 
         def block():
-            words, first = np.unique(np.concatenate([h[3] for h in held]), return_index=True)
+            words = np.unique(np.concatenate([h[3] for h in held]))
             tokens = np.concatenate([np.searchsorted(words, h[3])[h[2]] for h in held]).astype(np.int32)
             number = np.concatenate([h[1] for h in held])
-            long = np.concatenate([h[4] for h in held])[first]
             ids = pa.concat_arrays([h[0] for h in held])
-            lists = [ids, pa.concat_arrays([h[5] for h in held]), pa.array(np.cumsum([0, *number]), pa.int32()),
-                     pa.array(tokens), pa.array(words.view(np.int64)), pa.array(long)]
+            lists = [ids, pa.concat_arrays([h[4] for h in held]), pa.array(np.cumsum([0, *number]), pa.int32()),
+                     pa.array(tokens), pa.array(words.view(np.int64))]
             return pa.record_batch([pa.array([ids[0].as_py()], pa.int64()), *(
                 pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)],
                 names=[c.split()[0] for c in _PACKED.split(", ")])
@@ -54,12 +49,10 @@ def _pack(documents: DataFrame, training: Column) -> DataFrame:
             for chunk in chunks(batch.column(2)):
                 data = chunk.lowered()
                 starts, ends, bounds = chunk.words()
-                at = bounds[1:]
-                hashes = np.insert(span_hashes(prefix_hashes(data), starts, ends), at, END)
-                long = np.insert(ends - starts >= CONTEXT_BYTES, at, False)
-                words, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+                hashes = np.insert(span_hashes(prefix_hashes(data), starts, ends), bounds[1:], END)
+                words, number = np.unique(hashes, return_inverse=True)
                 rows = slice(chunk.first, chunk.first + len(chunk))
-                held.append((batch.column(0)[rows], np.diff(bounds) + 1, number, words, long[first], batch.column(1)[rows]))
+                held.append((batch.column(0)[rows], np.diff(bounds) + 1, number, words, batch.column(1)[rows]))
                 size += len(data)
                 if size >= _TEXT:
                     yield block()
@@ -71,7 +64,7 @@ def _pack(documents: DataFrame, training: Column) -> DataFrame:
 
 
 class _Block:
-    """One packed block: its tokens, and the pairs whose first word is a context."""
+    """One packed block: its tokens, and the pairs of neighbours in a text."""
 
     def __init__(self, row: dict):
         self.id = row["block"].as_py()
@@ -82,7 +75,7 @@ class _Block:
         self.trained = np.repeat(self.train, self.number)
         inner = np.ones(len(self.tokens), bool)
         inner[self.bounds[:-1]] = False
-        self.after = np.flatnonzero(inner & np.append(False, get("long")[self.tokens[:-1]]))  # tokens after a context
+        self.after = np.flatnonzero(inner)
         self.context = self.tokens[self.after - 1]
         pairs = self.context.astype(np.int64) * len(self.words) + self.tokens[self.after]
         self.pairs, self.pair = np.unique(pairs, return_inverse=True)
