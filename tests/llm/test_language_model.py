@@ -29,6 +29,13 @@ def test_short_words_are_contexts(spark):
     assert got[18] > got[19] + 0.3
 
 
+def test_pairs_seen_once_count_in_every_block(spark):
+    texts = ["extraordinary circumstances", "uncharacteristic misunderstanding", "extraordinary circumstances", "extraordinary misunderstanding"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(4, "doc_id")
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 2).collect()}
+    assert got[2] > got[3] + 0.1
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, 2), (2, "", 2), (3, "a " * 9000, 2)], "doc_id long, text string, block int")
     assert {r.doc_id: r.n_tokens for r in score_texts(docs, F.lit(False)).collect()} == {1: 1, 2: 1, 3: 9001}

@@ -150,9 +150,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
             yield pa.record_batch({"block": np.full(len(n), block.id), "context": context, "word": word, "n": n.astype(np.int64)})
 
     asked = blocks.mapInArrow(keys, "block long, context long, word long, n long")
-    # Pairs seen once have one table; only what comes back needs a row.
-    counts = scratch.keep(asked.groupBy("context", "word").agg(F.sum("n").alias("c")).where(
-        "c > 1 or (c = 1 and (context = 0 or word = 0))"), "counts")
+    counts = scratch.keep(asked.groupBy("context", "word").agg(F.sum("n").alias("c")).where("c > 0"), "counts")
     single = counts.where("context = 0")
     tokens, types = single.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     pairs = (counts.where("context != 0 and word != 0").join(single.select("word", F.col("c").alias("shared")), "word")
@@ -196,8 +194,6 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
             of, words = block.words[block.pairs // n], block.words[block.pairs % n]
             customers, opened = look(of, 0 * of, c), look(of, 0 * of, x)
             own = look(of, words, x)
-            alone = np.bincount(block.pair[block.trained[block.after]], minlength=len(block.pairs)) == 1
-            own = np.where((own == 0) & alone, 1 - DISCOUNT, own)  # seen once, here
             mixed = (own + (STRENGTH + DISCOUNT * opened) * single[block.pairs % n]) / (STRENGTH + customers)
             chance[block.after] = mixed[block.pair]
             sums = lambda values: np.add.reduceat(values, block.bounds[:-1])
