@@ -36,6 +36,11 @@ def test_pairs_seen_once_count_in_every_block(spark):
     assert got[2] > got[3] + 0.1
 
 
+def test_a_certain_pair_needs_few_tables(spark):
+    docs = spark.range(1000).selectExpr("id as doc_id", "'extraordinary circumstances' as text")
+    assert score_texts(docs, F.lit(True)).first().score > -0.1
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, 2), (2, "", 2), (3, "a " * 9000, 2)], "doc_id long, text string, block int")
     assert {r.doc_id: r.n_tokens for r in score_texts(docs, F.lit(False)).collect()} == {1: 1, 2: 1, 3: 9001}

@@ -3,8 +3,9 @@
 Every word has a restaurant whose customers are the words that followed it; all
 restaurants share one parent, the restaurant of single words, whose own parent
 gives every word the same chance. Each customer sits at a table with its word or opens a new one, and each new table
-sends one customer to the parent. Gibbs sampling seats them again and again;
-predictions use the average over the sweeps after the first.
+sends one customer to the parent. Sweep by sweep, the customers of each word in a restaurant
+are seated anew, given the tables that the last sweep left in the restaurant and its
+parent; predictions use the average over the sweeps after the first.
 
 The corpus is packed into blocks of some megabytes. A block lists its distinct
 words and word pairs once, asks for their counts in all training texts, and
@@ -98,37 +99,37 @@ def _rows(batches):
             yield {name: batch.column(name)[k] for name in batch.schema.names}
 
 
-def _seated(customers: np.ndarray, parent: np.ndarray, tables: np.ndarray, opened: np.ndarray, rnd) -> np.ndarray:
+def _seated(customers: np.ndarray, parent: np.ndarray, others: np.ndarray, rnd) -> np.ndarray:
     """Seat the customers of many dishes anew and return their tables.
 
     A customer opens a table in proportion to (strength + discount * tables of the
     restaurant) * parent, or joins one in proportion to the customers there less
-    the discount. Customers arrive in groups that double in size.
+    the discount. ``others`` are the restaurant's tables with other dishes.
+    Customers arrive in groups of up to an eighth of those seated.
     """
     tables = np.minimum(customers, 1)
     done = tables.copy()
-    weight = (STRENGTH + DISCOUNT * opened) * parent
     while (left := customers - done).any():
         group = np.minimum(left, np.maximum(1, done // 8))
-        tables = tables + rnd.binomial(group, weight / (weight + np.maximum(done - DISCOUNT * tables, 1 - DISCOUNT)))
+        weight = (STRENGTH + DISCOUNT * (others + tables)) * parent
+        tables = tables + rnd.binomial(group, weight / (weight + done - DISCOUNT * tables))
         done = done + group
     return tables
 
 
-def _seating(stats: DataFrame, types: int, tokens: int) -> DataFrame:
-    """Add ``tables``, the average over the sweeps, to the rows (context, word, c, shared, opened)."""
+def _sweep(state: DataFrame, turn: int) -> DataFrame:
+    """Seat the rows (context, word, c, tables, total, parent, opened) anew; ``total`` adds up
+    the tables of all sweeps but the first."""
     def seat(batches):
         for batch in batches:
-            c, shared, opened = (batch.column(k).to_numpy().astype(float) for k in ("c", "shared", "opened"))
-            c, parent = c.astype(np.int64), np.where(shared > 0, shared / tokens, 1 / types)
-            rnd = np.random.default_rng(np.abs(batch.column("word").to_numpy()[:4]).tolist())
-            tables, total = np.minimum(c, 1), np.zeros(len(c))
-            for sweep in range(SWEEPS):
-                tables = _seated(c, parent, tables, opened, rnd)
-                total += tables if sweep else 0
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(total / (SWEEPS - 1))], names=["context", "word", "c", "tables"])
+            c, tables, total, parent, opened = (batch.column(k).to_numpy() for k in ("c", "tables", "total", "parent", "opened"))
+            rnd = np.random.default_rng([turn, *np.abs(batch.column("word").to_numpy()[:4]).tolist()])
+            tables = _seated(c, parent, np.maximum(opened - tables, 0), rnd)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables), pa.array(total + tables * (turn > 0))],
+                                             names=["context", "word", "c", "tables", "total"])
 
-    return stats.select("context", "word", "c", "shared", "opened").mapInArrow(seat, "context long, word long, c long, tables double")
+    return state.select("context", "word", "c", "tables", "total", "parent", "opened").mapInArrow(
+        seat, "context long, word long, c long, tables long, total long")
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -153,22 +154,41 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     counts = scratch.keep(asked.groupBy("context", "word").agg(F.sum("n").alias("c")).where("c > 0"), "counts")
     single = counts.where("context = 0")
     tokens, types = single.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    pairs = (counts.where("context != 0 and word != 0").join(single.select("word", F.col("c").alias("shared")), "word")
-             .join(counts.where("context != 0 and word = 0").select("context", F.col("c").alias("opened")), "context"))
-    seated = scratch.keep(_seating(pairs, types + 1, max(tokens, 1)), "seated")
-    # Who sits in the shared restaurant: words without a context of their own, and one customer per table below.
-    joined = seated.groupBy("word").agg(F.sum(F.col("c") - F.col("tables")).alias("less"))
-    shared = single.join(joined, "word", "left").select(
-        "context", "word", "c", F.greatest(F.lit(1.0), F.col("c") - F.coalesce("less", F.lit(0.0))).alias("guests"))
-    root = _seating(shared.select("context", "word", F.round("guests").cast("long").alias("c"), F.lit(0).alias("shared"),
-                                  F.lit(types).alias("opened")), types + 1, max(tokens, 1)).select("word", "tables")
-    root = scratch.keep(shared.join(root, "word"), "root")
-    guests, tables = root.agg(F.coalesce(F.sum("guests"), F.lit(0.0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
-    fewer = seated.groupBy("context").agg(F.sum(F.col("c") - F.col("tables")).alias("less"))
-    contexts = counts.where("context != 0 and word = 0").join(fewer, "context", "left").select(
-        "context", "word", "c", (F.col("c") - F.coalesce("less", F.lit(0.0))).alias("x"))
-    answers = (root.select("context", "word", "c", (F.col("guests") - DISCOUNT * F.col("tables")).alias("x"))
-               .unionByName(contexts).unionByName(seated.select("context", "word", "c", (F.col("c") - DISCOUNT * F.col("tables")).alias("x"))))
+    once = F.lit(1).cast("long")
+    pairs, contexts = counts.where("context != 0 and word != 0"), counts.where("context != 0 and word = 0")
+    # A pair seen once always has one table, so only the others are seated.
+    seated = pairs.where("c > 1").withColumns({"tables": once, "total": F.lit(0).cast("long")})
+    root = single.withColumns({"tables": once, "total": F.lit(0).cast("long")})
+    tables = types
+
+    def fewer(tables: Column, by: str) -> DataFrame:
+        return seated.groupBy(by).agg(F.sum(F.col("c") - tables).alias("less"))
+
+    def left(rows: DataFrame, tables: Column, by: str) -> DataFrame:
+        """Add ``n``: the customers of ``rows`` without those who joined a table that was open."""
+        return rows.join(fewer(tables, by), by, "left").withColumn("n", F.col("c") - F.coalesce("less", F.lit(0)))
+
+    def shared(tables_below: Column, turn: int) -> tuple[DataFrame, int, float]:
+        """The parent restaurant: who sits there are first words and one customer for each table below."""
+        guests = left(root.select("context", "word", "c", "tables"), tables_below, "word").select(
+            "context", "word", F.greatest(F.lit(1), F.round("n")).cast("long").alias("c"), "tables", F.lit(0).cast("long").alias("total"),
+            F.lit(1 / (types + 1)).alias("parent"), F.lit(tables).cast("long").alias("opened"))
+        new = scratch.keep(_sweep(guests, turn), "root")
+        return new, *new.agg(F.coalesce(F.sum("c"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0))).first()
+
+    mean = F.col("total") / (SWEEPS - 1)
+    for turn in range(SWEEPS):
+        parent, guests, tables = shared(F.col("tables"), turn)
+        chance = (F.col("c") - DISCOUNT * F.col("tables") + (STRENGTH + DISCOUNT * tables) / (types + 1)) / (STRENGTH + guests)
+        root = single.join(parent.select("word", "tables"), "word")
+        seated = scratch.keep(_sweep(seated.join(parent.select("word", chance.alias("parent")), "word").join(
+            left(contexts, F.col("tables"), "context").select("context", F.col("n").alias("opened")), "context"), turn), "seated")
+    parent, guests, tables = shared(mean, SWEEPS)
+    seen = single.join(parent.select("word", (F.col("c") - DISCOUNT * F.col("tables")).alias("x")), "word")
+    answers = (seen.select("context", "word", "c", "x")
+               .unionByName(left(contexts, mean, "context").select("context", "word", "c", F.col("n").cast("double").alias("x")))
+               .unionByName(pairs.where("c = 1").select("context", "word", "c", F.lit(1 - DISCOUNT).alias("x")))
+               .unionByName(seated.select("context", "word", "c", (F.col("c") - DISCOUNT * mean).alias("x"))))
     told = (asked.join(answers, ["context", "word"]).groupBy("block").agg(
         *[F.collect_list(k).alias(f"_{k}") for k in ("context", "word", "c", "x")]))
 
