@@ -5,8 +5,9 @@ reach the threshold if they share an n-gram among the first few of a common
 order, so documents meet on those prefixes alone. The order puts frequent
 n-grams last, which keeps the groups that meet small. Prefixes are a little
 longer than they must be, so matching sets share not one n-gram in them but a
-fiftieth of their size. Pairs then pass the length, positional and suffix
-filters and are verified once on the full sets.
+fiftieth of their size. Pairs then pass the length and positional filters
+and a bound from how many n-grams of each set fall in each of 16 hash ranges, and
+are verified once on the full sets.
 
 Copies cost nothing extra: equal sets are one class from the start, and a
 group that meets on an n-gram first links its members to two hubs. Only pairs
