@@ -2,6 +2,7 @@ import itertools
 
 import pytest
 
+from corpus_pipeline import as_pieces
 from vitrine.llm.pieces import Pieces, decode, default_model, encode
 
 TEXTS = ["the onion  rings\n\nof Ouwhea", "", " ", None, "▁ literal", "wörld 🙂 ß\t.", "a" * 50, "x\n", " two  spaces ", "the onion  rings\n\nof Ouwhea"]
@@ -54,6 +55,13 @@ def test_reads_back_exactly(spark, pieces):
     assert [r.decoded for r in sorted(rows, key=lambda r: r.doc_id)] == TEXTS
 
 
+def test_stage_keeps_alternatives_and_reads_back(spark):
+    df = spark.createDataFrame([(1, "the onion rings"), (2, None)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in as_pieces(spark, df, "").collect()}
+    assert len(rows[1].others) == 2 and rows[1].n_pieces == len(rows[1].pieces)
+    assert rows[1].exact and rows[2].exact
+
+
 def test_empty_table(spark, pieces):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert decode(encode(df, pieces), pieces).count() == 0
