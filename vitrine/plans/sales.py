@@ -29,6 +29,8 @@ from vitrine.operators.filters import (
     filter_location,
     filter_valid_sales_lines,
 )
+from vitrine.operators.numbering import number_within_groups
+from vitrine.session import new_run_dir
 from vitrine.sources.tables import RetailTables
 
 HISTORY_DISCOUNT_AFTER = dt.date(2018, 12, 1)
@@ -69,11 +71,11 @@ def _sorted(df: DataFrame, ordered: bool) -> DataFrame:
 
 
 def project_sales_columns(lines: DataFrame, factor: Decimal = M.NET_FACTOR,
-                          offset: Decimal = M.PRICE_OFFSET) -> DataFrame:
-    """The 15 columns of the daily sales extract (plus store_id), with the
-    integer report amounts."""
+                          offset: Decimal = M.PRICE_OFFSET, extra: Sequence[str] = ()) -> DataFrame:
+    """The 15 columns of the daily sales extract (plus store_id and ``extra`` ones),
+    with the integer report amounts."""
     return lines.select(
-        "store_id",
+        "store_id", *extra,
         "doc_type",
         date_text("doc_date").alias("sales_date"),
         "ticket_no",
@@ -130,6 +132,28 @@ def sales_history(t: RetailTables, stores: Sequence[str] | None = None,
     )
 
 
+def sorted_sales_extract(t: RetailTables, path: str | None = None, files: int | None = None) -> DataFrame:
+    """Write the daily extract of all stores and days as text files in one total order, and
+    return its rows with their position.
+
+    Rows are in the order of the original extract, store, till, line number and ticket, and
+    then of every other column, NULLs first. So the files only depend on the rows, not on how
+    these are stored. Read in the order of their names, the files give positions 1, 2, 3 and
+    so on. They are CSV without a header; NULL is an empty field and empty text is quoted.
+    Without a ``path`` they go to a new folder below the work folder.
+    """
+    lines = enriched_lines(t)
+    extract = project_sales_columns(lines, extra=("till_id", "line_no"))
+    columns = [*EXTRACT_ORDER, *[c for c in extract.columns if c not in EXTRACT_ORDER]]
+    numbered = number_within_groups(extract.select(*columns), [], columns, "position", kind="long").select("position", *columns)
+    path = path or new_run_dir(numbered.sparkSession, "sales-extract")
+    parts = files or int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (numbered.repartitionByRange(parts, "position").sortWithinPartitions("position")
+     .write.option("escape", '"').option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    return numbered
+
+
 AUDIT_COLUMNS = [
     "ticket_no", "line_no", "store_id", "till_id", "doc_date", "article_id", "barcode",
     "family_code", "label", "party_id", "party_name", "currency",
@@ -159,6 +183,10 @@ def sales_history_job(spark: SparkSession, root: str) -> DataFrame:
     return sales_history(RetailTables.load(spark, root))
 
 
+def sorted_sales_extract_job(spark: SparkSession, root: str) -> DataFrame:
+    return sorted_sales_extract(RetailTables.load(spark, root))
+
+
 def discount_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return discount_audit(RetailTables.load(spark, root))
 
@@ -205,3 +233,12 @@ SELECT line_total, unit_net_price,
 FROM ({VALID_ENRICHED_LINES_SQL}) v
 WHERE doc_date > DATE '2018-12-01' AND discount > 0
 """
+
+SORTED_SALES_EXTRACT_SQL = f"""
+SELECT row_number() OVER (ORDER BY {", ".join(c + " NULLS FIRST" for c in (
+    *EXTRACT_ORDER, "doc_type", "sales_date", "label", "article_code", "party_id", "party_name", "barcode", "quantity_sold",
+    "net_amount", "amount_incl_tax", "normal_sales_price", "discount", "currency", "sales_time"))}) AS position,
+       store_id, till_id, line_no, ticket_no, doc_type, sales_date, label, article_code, party_id, party_name, barcode,
+       quantity_sold, net_amount, amount_incl_tax, normal_sales_price, discount, currency, sales_time
+FROM ({DAILY_SALES_SQL.replace("SELECT store_id,", "SELECT store_id, till_id, line_no,", 1)}) e
+"""
