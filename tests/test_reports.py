@@ -1,6 +1,7 @@
 """Written XML reports: one well-formed file per document, in the partner
 layout, with ordered lines, escaped text and omitted NULL elements."""
 
+import csv
 import datetime as dt
 import glob
 import os
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.config import INVENTORY_ROOT, SALES_ROOT, ReportConfig
 from vitrine.operators.documents import line_constants, render_sales_lines
-from vitrine.plans import reports
+from vitrine.plans import reports, sales
 from vitrine.sources.tables import RetailTables
 
 NS = "urn:test:sales"
@@ -169,3 +170,12 @@ def test_report_dates_cross_a_leap_day():
     from vitrine.operators.documents import report_dates
 
     assert report_dates(dt.datetime(2020, 3, 1, 2, 0)) == (dt.date(2020, 3, 1), dt.date(2020, 2, 29))
+
+
+def test_sorted_extract_files_follow_positions(spark, odd, tmp_path):
+    rows = sales.sorted_sales_extract(RetailTables.load(spark, odd), str(tmp_path / "extract"), files=5).orderBy("position").collect()
+    names = sorted((tmp_path / "extract").glob("part-*.csv"))
+    lines = [line for name in names for line in csv.reader(name.open(encoding="utf-8", newline=""))]
+    assert len(names) > 1
+    assert lines == [["" if v is None else str(v) for v in row] for row in rows]
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))

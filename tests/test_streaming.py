@@ -4,6 +4,7 @@ the middle, must end in the same state as the batch jobs."""
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same, duck
 from vitrine.plans.reports import SALES_REPORT_EXPORT_SQL
 from vitrine.sources.tables import RetailTables
-from vitrine.streaming import jobs
+from vitrine.streaming import jobs, stockouts
 from vitrine.streaming.source import receipt_stream
 
 PARTS = 4
@@ -146,3 +147,29 @@ def test_watermarked_hours_drop_lines_behind_the_bound(spark):
     # 10:30 line of the second file is then dropped. After the last file the
     # watermark is 15:00: hours up to 14:00 are final, 18:00 is still open.
     assert seen == [first, first, closed]
+
+
+def test_stockout_alerts_equal_running_totals(spark, landing, sf0001):
+    stock = RetailTables.load(spark, sf0001).stock_records
+    result = _run_twice(spark, landing, stockouts.streaming_stockout_alerts, stock)
+    assert assert_same(result, duck(sf0001), stockouts.STREAMING_STOCKOUT_ALERTS_SQL) > 0
+
+
+def test_alerts_of_any_split_into_batches():
+    """Sales and returns of one made-up position, in every split into two or three batches."""
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    sales = [(1, 4), (2, 3), (2, 4), (2, -3), (3, 1), (3, 2), (4, -9), (5, 20)]
+    for a in range(len(sales) + 1):
+        for b in range(a, len(sales) + 1):
+            state, alert = State(), None
+            for part in (sales[:a], sales[a:b], sales[b:]):
+                if part:
+                    frame = pd.DataFrame({"stock": 9, "at": [x for x, _ in part], "units": [y for _, y in part]})
+                    for out in stockouts._follow(("1", "a"), iter([frame]), state):
+                        alert = out["at"][0], out["sold"][0]
+            assert alert == (3, 11), (a, b)

@@ -154,6 +154,27 @@ def sorted_sales_extract(t: RetailTables, path: str | None = None, files: int |
     return numbered
 
 
+REPORT_SENT_AT = dt.time(6)
+
+
+def sales_report_corrections(t: RetailTables, sent_at: dt.time = REPORT_SENT_AT, offset: Decimal = M.PRICE_OFFSET) -> DataFrame:
+    """What the report of each store and day lacked when it was sent, per barcode.
+
+    A report goes out on the following day at ``sent_at`` with the lines loaded before then.
+    Both states of the sales table are summed in one pass, by article first, since several
+    articles may share a barcode. Only barcodes with lines that came too late are returned.
+    """
+    cutoff = F.expr("CAST(date_add(doc_date, 1) AS TIMESTAMP_NTZ)") + F.lit(dt.timedelta(hours=sent_at.hour, minutes=sent_at.minute, seconds=sent_at.second))
+    late = F.coalesce(F.col("loaded_at") >= cutoff, F.lit(True))
+    values = {"lines": F.lit(1).cast("long"), "quantity": F.col("quantity").cast("long"), "amount": (F.col("line_total") - offset).cast("long")}
+    sums = [F.sum(F.when(~late, value)).alias(f"sent_{name}") for name, value in values.items()]
+    sums += [F.sum(value).alias(f"full_{name}") for name, value in values.items()]
+    by_article = valid_lines(t).groupBy("store_id", "doc_date", "article_id").agg(*sums)
+    columns = [f"{state}_{name}" for name in values for state in ("sent", "full")]
+    return (by_article.join(t.articles.select("article_id", "barcode"), "article_id", "left").groupBy("store_id", "doc_date", "barcode")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns]).where("full_lines > sent_lines"))
+
+
 AUDIT_COLUMNS = [
     "ticket_no", "line_no", "store_id", "till_id", "doc_date", "article_id", "barcode",
     "family_code", "label", "party_id", "party_name", "currency",
@@ -187,6 +208,10 @@ def sorted_sales_extract_job(spark: SparkSession, root: str) -> DataFrame:
     return sorted_sales_extract(RetailTables.load(spark, root))
 
 
+def sales_report_corrections_job(spark: SparkSession, root: str) -> DataFrame:
+    return sales_report_corrections(RetailTables.load(spark, root))
+
+
 def discount_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return discount_audit(RetailTables.load(spark, root))
 
@@ -242,3 +267,13 @@ SELECT row_number() OVER (ORDER BY {", ".join(c + " NULLS FIRST" for c in (
        quantity_sold, net_amount, amount_incl_tax, normal_sales_price, discount, currency, sales_time
 FROM ({DAILY_SALES_SQL.replace("SELECT store_id,", "SELECT store_id, till_id, line_no,", 1)}) e
 """
+
+SALES_REPORT_CORRECTIONS_SQL = f"""
+SELECT store_id, doc_date, barcode,
+       count(*) FILTER (sent) AS sent_lines, count(*) AS full_lines,
+       CAST(coalesce(sum(trunc(quantity)) FILTER (sent), 0) AS BIGINT) AS sent_quantity, CAST(coalesce(sum(trunc(quantity)), 0) AS BIGINT) AS full_quantity,
+       CAST(coalesce(sum(trunc(line_total - 700)) FILTER (sent), 0) AS BIGINT) AS sent_amount,
+       CAST(coalesce(sum(trunc(line_total - 700)), 0) AS BIGINT) AS full_amount
+FROM (SELECT *, loaded_at < doc_date + INTERVAL 30 HOUR AS sent FROM ({VALID_ENRICHED_LINES_SQL}) e) v
+GROUP BY store_id, doc_date, barcode HAVING count(*) > count(*) FILTER (sent)
+"""
