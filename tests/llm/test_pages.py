@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm.archives import arc_records, read_arc, read_warc, with_revisits, write_warc
-from vitrine.llm.maintext import blocks, main_text
+from vitrine.llm.maintext import Tree, blocks, labelled_blocks, main_text
 
 # Made-up page with the furniture that main text must not hold.
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><div class="cookie-notice"><p>We use cookies on
@@ -33,6 +33,38 @@ def test_elements_without_end_tag(page, texts):
     assert blocks(page)[0] == texts
 
 
+ARTICLE = "<h1>Title</h1>" + "".join(f"<p>{word * 20}</p>" for word in ("one ", "two ", "three "))
+
+
+def kept(page):
+    texts, rows = blocks(page)
+    return [t for t, k in zip(texts, Tree.fit(*labelled_blocks()).predict(rows)) if k]
+
+
+@pytest.mark.parametrize("page", [
+    '<article class="post comments-open">{}</article>',
+    '<div class="site-content with-sidebar"><article>{}</article><div class="sidebar-left"><p>Other news of the day</p></div></div>',
+    '<div id="page" class="no-sidebar"><main>{}</main></div>',
+    "<header><h1>Made-up site</h1></header><form><main>{}</main></form>",
+    "<form>{}</form>",
+    '<div class="widget">{}</div>',
+    '<article>{}</article><div class="comment-list">' + "<p>I liked this very much, thank you for writing it down</p>" * 20 + "</div>",
+])
+def test_whole_article_whatever_the_names(page):
+    assert kept(page.format(ARTICLE)) == blocks(ARTICLE)[0]
+
+
+def test_neighbours_decide_on_short_blocks():
+    """In a page without any names, a short line belongs to the text between paragraphs, not between links."""
+    link, line, paragraph = "<div><a>Go to page</a></div>", "<div>A short line of text here</div>", "<div>" + "word " * 40 + "</div>"
+    page = (link + line) * 3 + link + (paragraph + line) * 3 + paragraph + (link + line) * 3 + link
+    assert kept(page) == blocks((paragraph + line) * 3 + paragraph)[0]
+
+
+def test_no_pages(spark):
+    assert main_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
 def arc(version, records):
     fields = b"Archive-length\n" if version == 1 else b"Offset Filename Archive-length\n"
     head = b"%d 0 Made-up\nURL IP-address Archive-date Content-type %s" % (version, fields)

@@ -5,6 +5,9 @@ begins or ends. Each block is described by its number of words and share of
 linked words, those of the blocks before and after it, and whether the elements
 around it call themselves page furniture or content. A decision tree, trained on
 a small table of labelled blocks, decides which blocks are main text.
+
+What elements call themselves is a hint: an element that holds most of the page's
+text and all of its content is the page, not furniture, whatever its name.
 """
 
 from __future__ import annotations
@@ -32,20 +35,49 @@ _CONTAINERS = frozenset("article aside blockquote details dialog div dl fieldset
 _BLOCKS = _CONTAINERS | frozenset("address body caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr html legend p pre summary th thead tbody".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none", re.I)
-#: Words by which elements name page furniture, and those by which they name content.
+#: Names of page furniture, and of content.
 _FURNITURE = frozenset(
     "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "copyright dialog disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices pagination "
     "popup promo promotion recommended related replies reply search share sharing sidebar signup social sponsor sponsored "
     "subscribe tags toolbar widget".split())
 _CONTENT = frozenset("article articlebody body content entry main page post story text".split())
+#: Words that say where or what kind of furniture it is; any other word makes a different name, as in "no-sidebar".
+_PLACES = frozenset(
+    "area bar bottom box container global inner item left links list main page posts primary right secondary section site sticky top wrap wrapper".split())
+
+
+def _is_furniture(name: str) -> bool:
+    parts = set(re.split(r"[^a-z]+", name)) - {""}
+    return not parts.isdisjoint(_FURNITURE) and parts <= _FURNITURE | _PLACES
+
+
+def _is_content(name: str) -> bool:
+    parts = set(re.split(r"[^a-z]+", name)) - {""}
+    return not parts.isdisjoint(_CONTENT) and parts <= _CONTENT | _PLACES
+
+
+class _Marked:
+    """An element that calls itself furniture: the one around it, its words outside links, and
+    the content elements and top headings in it."""
+
+    def __init__(self, outer: _Marked | None):
+        self.outer, self.words, self.content, self.headings = outer, 0, 0, 0
+
+    def close(self) -> None:
+        if self.outer:
+            self.outer.words += self.words
+            self.outer.content += self.content
+            self.outer.headings += self.headings
 
 
 def blocks(page: str) -> tuple[list[str], np.ndarray]:
     """The text blocks of a page in order, and a row of features for each."""
     texts: list[str] = []
     rows: list[tuple] = []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # element, inside furniture, inside content
+    whole = _Marked(None)
+    marked = [whole]
+    stack: list[tuple[str, _Marked, int]] = [("", whole, 0)]  # element, innermost marked one, inside content
     parts: list[str] = []
     linked, heading, in_link = 0, 0, 0
 
@@ -54,8 +86,10 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
         if parts:
             words = html.unescape("".join(parts)).split()
             if words:
+                _, around, content = stack[-1]
                 texts.append(" ".join(words))
-                rows.append((len(words), min(1.0, linked / len(words)), heading, *stack[-1][1:]))
+                rows.append((len(words), min(1.0, linked / len(words)), heading, around, content))
+                around.words += max(0, len(words) - linked)
             parts.clear()
         linked = 0
 
@@ -75,6 +109,8 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
             end()
             in_link = 0
             heading = int(not token["close"] and tag in ("h1", "h2", "h3", "h4", "h5", "h6"))
+            if tag == "h1" and heading and stack[-1][0] != "header":
+                stack[-1][1].headings += 1
             if tag not in _CONTAINERS:
                 continue
             if token["close"]:
@@ -83,23 +119,31 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
                         del stack[k:]
                         break
                 continue
-            _, furniture, content = stack[-1]
+            _, around, content = stack[-1]
             attrs = token["attrs"]
-            names = {w for value in _NAMES.findall(attrs) for w in re.split(r"[^a-z]+", value.lower())} if attrs else set()
+            names = [name for value in _NAMES.findall(attrs) for name in value.lower().strip("\"'").split()] if attrs else ()
             if tag in ("nav", "aside", "form", "footer", "dialog", "fieldset") or (tag == "header" and not content) \
-                    or names & _FURNITURE or (attrs and _HIDDEN.search(attrs)):
-                furniture = 1
-            elif tag in ("article", "main") or names & _CONTENT:
+                    or any(map(_is_furniture, names)) or (attrs and _HIDDEN.search(attrs)):
+                around = _Marked(around)
+                marked.append(around)
+            elif tag in ("article", "main") or any(map(_is_content, names)):
                 content = 1
-            stack.append((tag, furniture, content))
+                around.content += 1
+            stack.append((tag, around, content))
     end()
     if not rows:
         return texts, np.zeros((0, 10))
-    own = np.array(rows, float)
+    for element in reversed(marked):
+        element.close()
+    inside = {}
+    for element in marked:  # outer ones come first
+        page_itself = 2 * element.words > whole.words and element.content == whole.content and (whole.content or element.headings == whole.headings)
+        inside[element] = float(element is not whole and (inside[element.outer] or not page_itself))
+    own = np.array([(*row[:3], inside[row[3]], row[4]) for row in rows], float)
     around = np.zeros((len(own) + 2, 2))
     around[1:-1] = own[:, :2]
-    marked = np.full((len(own), 1), float((own[:, 4] > own[:, 3]).any()))
-    return texts, np.hstack([own, around[:-2], around[2:], marked])
+    named = np.full((len(own), 1), float((own[:, 4] > own[:, 3]).any()))
+    return texts, np.hstack([own, around[:-2], around[2:], named])
 
 
 @dataclass
@@ -112,7 +156,7 @@ class Tree:
     keep: list[bool]
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, depth: int = 6) -> Tree:
+    def fit(cls, x: np.ndarray, y: np.ndarray, depth: int = 8) -> Tree:
         """Split on the threshold with the least Gini impurity until leaves are pure."""
         tree = cls([], [], [], [])
 
@@ -162,20 +206,29 @@ LAYOUTS = (
     "<table><tr><td><a>{1}</a></td><td><a>{2}</a></td></tr></table><p main>{55}</p><p main>{20}</p><div><a>{6}</a></div><div><a>{5}</a></div>",
     "<div>{30}</div><article><h1 main><a>{4}</a></h1><p main><a>{2}</a></p><p main><a>{9}</a></p><p main>{1}</p><p main><a>{1}</a></p><p main>{2}</p></article><div>{3}</div>",
     "<main><p main><a>{3}</a></p><p main><a>{1}</a></p><h2 main>{1}</h2><p main><a>{12}</a></p><p main>{1}</p><p main><a>{20}</a></p></main><div>{18}</div>",
+    "<div><a>{2}</a></div><div><a>{3}</a></div><div>{6}</div><div><a>{1}</a></div><p main>{50}</p><p main>{5}</p><p main>{40}</p><p main>{3}</p><p main>{33}</p><div><a>{2}</a></div><div>{8}</div><div><a>{3}</a></div>",
+    "<div><a>{4}</a></div><div>{3}</div><div><a>{2}</a></div><h1 main>{6}</h1><p main>{4}</p><p main>{30}</p><p main>{7}</p><p main>{22}</p><p main>{2}</p><p main>{64}</p><div><a>{5}</a></div><div>{5}</div><div><a>{2}</a></div><div>{9}</div><div><a>{1}</a></div>",
+    "<div><a>{1}</a></div><div>{9}</div><div><a>{1}</a></div><p main>{24}</p><p main>{8}</p><p main>{9}</p><p main>{31}</p><p main><a>{6}</a></p><p main>{27}</p><div><a>{2}</a></div><div>{7}</div><div><a>{4}</a></div>",
+    "<p main>{30}</p><p main>{30}</p>",
+    "<p main>{22}</p><p main>{5}</p><p main>{41}</p><p main>{13}</p>",
+    "<h1 main>{3}</h1><p main>{24}</p><p main>{17}</p>",
     "<p main>{6}</p>",
     "<p main>{80}</p>",
     "<h1 main>{4}</h1><p main>{15}</p>",
 )
 
 
-def labelled_blocks() -> tuple[np.ndarray, np.ndarray]:
-    """The features of all blocks in ``LAYOUTS`` and whether each is main text."""
-    x, y = [], []
+def labelled_blocks(copies: int = 10, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all blocks in ``LAYOUTS`` and whether each is main text. Each layout
+    counts ``copies`` times, with blocks of half to twice the given length."""
+    x, y, rnd = [], [], np.random.default_rng(seed)
     for layout in LAYOUTS:
         marked = re.sub(r"(<(?:h1|h2|p)) main>((?:<a>)?)", r"\1>\2keep ", layout)
-        texts, rows = blocks(re.sub(r"(keep )?\{(\d+)\}", lambda m: " ".join([("keep" if m[1] else "w")] * int(m[2])), marked))
-        x.append(rows)
-        y += [t.startswith("keep") for t in texts]
+        for _ in range(copies):
+            texts, rows = blocks(re.sub(r"(keep )?\{(\d+)\}", lambda m: " ".join(
+                ["keep" if m[1] else "w"] * max(1, round(int(m[2]) * 2 ** rnd.uniform(-1, 1)))), marked))
+            x.append(rows)
+            y += [t.startswith("keep") for t in texts]
     return np.vstack(x), np.array(y)
 
 
