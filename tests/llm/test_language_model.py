@@ -45,3 +45,11 @@ def test_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, 2), (2, "", 2), (3, "a " * 9000, 2)], "doc_id long, text string, block int")
     assert {r.doc_id: r.n_tokens for r in score_texts(docs, F.lit(False)).collect()} == {1: 1, 2: 1, 3: 9001}
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_missing_id_changes_no_other_row(spark):
+    texts = [(None, "a b a b"), (1, "a b c"), (2, "a c b"), (1, "a b")]
+    score = lambda rows: {r.doc_id: (r.n_known, round(r.base_score, 9)) for r in score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), F.lit(True)).collect()}
+    assert score([(7, "a b a b"), *texts[1:3]])[2] == score(texts[:3])[2]
+    assert score(texts[:3])[1][0] == 4 and score(texts)[None][0] == 5

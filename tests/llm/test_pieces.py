@@ -65,3 +65,11 @@ def test_stage_keeps_alternatives_and_reads_back(spark):
 def test_empty_table(spark, pieces):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert decode(encode(df, pieces), pieces).count() == 0
+
+
+def test_many_alternatives_of_a_long_text(spark, pieces):
+    text = "the onion rings of another wonderful morning " * 40
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = encode(df, pieces, 10).first()
+    scores = [row.score, *(other.score for other in row.others)]
+    assert len(scores) == 10 and scores == sorted(scores, reverse=True)

@@ -209,7 +209,7 @@ def identify(documents: DataFrame, tagger: Tagger | None, text: str = "text") ->
         tagger = model.value
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(text))
-            for chunk in chunks(column):
+            for chunk in chunks(column, limit=1 << 20):
                 rows = len(chunk)
                 best, score, runs = np.full(rows, -1), np.zeros(rows), [[] for _ in range(rows)]
                 packed, begin, number, worded, first, bounds, hashes = _vocabulary(chunk)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,16 +34,16 @@ _PACKED = "block long, ids array<long>, train array<boolean>, bounds array<int>,
 def _pack(documents: DataFrame, training: Column) -> DataFrame:
     """Blocks of texts: their tokens as places in a sorted list of distinct word hashes."""
     def pack(batches):
-        held, size = [], 0
+        held, size, number = [], 0, TaskContext.get().partitionId() << 32
 
-        def block():
+        def block(name: int):
             words = np.unique(np.concatenate([h[3] for h in held]))
             tokens = np.concatenate([np.searchsorted(words, h[3])[h[2]] for h in held]).astype(np.int32)
-            number = np.concatenate([h[1] for h in held])
+            length = np.concatenate([h[1] for h in held])
             ids = pa.concat_arrays([h[0] for h in held])
-            lists = [ids, pa.concat_arrays([h[4] for h in held]), pa.array(np.cumsum([0, *number]), pa.int32()),
+            lists = [ids, pa.concat_arrays([h[4] for h in held]), pa.array(np.cumsum([0, *length]), pa.int32()),
                      pa.array(tokens), pa.array(words.view(np.int64))]
-            return pa.record_batch([pa.array([ids[0].as_py()], pa.int64()), *(
+            return pa.record_batch([pa.array([name], pa.int64()), *(
                 pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)],
                 names=[c.split()[0] for c in _PACKED.split(", ")])
 
@@ -51,15 +52,15 @@ def _pack(documents: DataFrame, training: Column) -> DataFrame:
                 data = chunk.lowered()
                 starts, ends, bounds = chunk.words()
                 hashes = np.insert(span_hashes(prefix_hashes(data), starts, ends), bounds[1:], END)
-                words, number = np.unique(hashes, return_inverse=True)
+                words, word = np.unique(hashes, return_inverse=True)
                 rows = slice(chunk.first, chunk.first + len(chunk))
-                held.append((batch.column(0)[rows], np.diff(bounds) + 1, number, words, batch.column(1)[rows]))
+                held.append((batch.column(0)[rows], np.diff(bounds) + 1, word, words, batch.column(1)[rows]))
                 size += len(data)
                 if size >= _TEXT:
-                    yield block()
-                    held, size = [], 0
+                    yield block(number)
+                    held, size, number = [], 0, number + 1
         if held:
-            yield block()
+            yield block(number)
 
     return documents.select("doc_id", F.coalesce(training, F.lit(True)).alias("t"), "text").mapInArrow(pack, _PACKED)
 
@@ -173,7 +174,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
         guests = left(root.select("context", "word", "c", "tables"), tables_below, "word").select(
             "context", "word", F.greatest(F.lit(1), F.round("n")).cast("long").alias("c"), "tables", F.lit(0).cast("long").alias("total"),
             F.lit(1 / (types + 1)).alias("parent"), F.lit(tables).cast("long").alias("opened"))
-        new = scratch.keep(_sweep(guests, turn), "root")
+        new = scratch.keep(_sweep(guests, turn), f"root{turn}")
         return new, *new.agg(F.coalesce(F.sum("c"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0))).first()
 
     mean = F.col("total") / (SWEEPS - 1)
@@ -182,7 +183,9 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
         chance = (F.col("c") - DISCOUNT * F.col("tables") + (STRENGTH + DISCOUNT * tables) / (types + 1)) / (STRENGTH + guests)
         root = single.join(parent.select("word", "tables"), "word")
         seated = scratch.keep(_sweep(seated.join(parent.select("word", chance.alias("parent")), "word").join(
-            left(contexts, F.col("tables"), "context").select("context", F.col("n").alias("opened")), "context"), turn), "seated")
+            left(contexts, F.col("tables"), "context").select("context", F.col("n").alias("opened")), "context"), turn), f"seated{turn}")
+        for name in (f"root{turn - 1}", f"seated{turn - 1}"):
+            scratch.drop(name)
     parent, guests, tables = shared(mean, SWEEPS)
     seen = single.join(parent.select("word", (F.col("c") - DISCOUNT * F.col("tables")).alias("x")), "word")
     answers = (seen.select("context", "word", "c", "x")

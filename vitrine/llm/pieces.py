@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from vitrine.llm.textbytes import Chunk, chunks, prefix_hashes, span_hashes
 
 SPACE = "▁"
-_CACHED = 200_000
-_REMEMBERED = 600_000
+_CACHED = 20_000
+_REMEMBERED = 200_000
 _ENCODED = ("pieces array<int>, score double, others array<struct<score:double,"
             "changes:array<struct<at:int,old:int,pieces:array<int>>>>>")
 
@@ -105,13 +105,13 @@ class Pieces:
     def variants(self, words: list[str], places: list[int], starts: list[int], score: float, n: int) -> list[dict]:
         """The ``n - 1`` texts after the best one, which only depart from it in ``words``.
         ``starts`` holds the index of each word's first piece and of the one after its last."""
-        choices = [self.nbest(word, n) for word in words]
-        losses = sorted((sum(c[0][0] - c[i][0] for c, i in zip(choices, pick, strict=True)), pick)
-                        for pick in itertools.product(*[range(len(c)) for c in choices]) if any(pick))
+        choices, losses = [self.nbest(word, n) for word in words], [(0.0, ())]
+        for ranked in choices:  # the n best of the words so far hold those of all words
+            losses = heapq.nsmallest(n, ((loss + ranked[0][0] - own, (*pick, i)) for loss, pick in losses for i, (own, _) in enumerate(ranked)))
         return [{"score": score - loss, "changes": [
             {"at": a, "old": b - a, "pieces": list(c[i][1])}
             for _, (a, b), c, i in sorted(zip(places, starts, choices, pick, strict=True), key=lambda x: x[0]) if i]}
-            for loss, pick in losses[:n - 1]]
+            for loss, pick in losses[1:]]
 
     def spelling(self) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all pieces in one array, and the bounds of each id in it."""
@@ -293,7 +293,7 @@ def encode(documents: DataFrame, pieces: Pieces, n: int = 1) -> DataFrame:
         search = Viterbi(model.value)
         for batch in batches:
             column = batch.columns[-1]
-            for chunk in chunks(column, limit=2 << 20):
+            for chunk in chunks(column, limit=1 << 20):
                 rows = len(chunk)
                 ids, bounds, score, others = _segmented(chunk, search, n)
                 missing = column.slice(chunk.first, rows).is_null()
