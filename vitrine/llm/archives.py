@@ -97,13 +97,12 @@ def with_revisits(records: DataFrame, newest: Column, least_bytes: int = 1000) -
 
     ``newest`` must be unique. Shorter payloads never repeat anything.
     """
-    keyed = records.withColumn("_order", newest)
-    kept = (keyed.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest", "payload_bytes")
-            .agg(F.max(F.struct("_order", "record_id", "target_uri")).alias("_last")))
-    earlier = F.col("_order") < F.col("_last._order")
-    return (keyed.join(kept, ["payload_digest", "payload_bytes"], "left")
-            .withColumn("refers_to", F.when(earlier, F.col("_last.record_id")))
-            .withColumn("refers_to_uri", F.when(earlier, F.col("_last.target_uri"))).drop("_order", "_last"))
+    # Payloads stay out of the comparison: a page that is repeated often would bring them all to one task.
+    keyed = records.where(F.col("payload_bytes") >= least_bytes).select("record_id", "payload_digest", "payload_bytes", "target_uri", newest.alias("_order"))
+    kept = keyed.groupBy("payload_digest", "payload_bytes").agg(F.max(F.struct("_order", "record_id", "target_uri")).alias("_last"))
+    revisits = keyed.join(kept, ["payload_digest", "payload_bytes"]).where(F.col("_order") < F.col("_last._order")).groupBy("record_id").agg(
+        F.max("_last.record_id").alias("refers_to"), F.max("_last.target_uri").alias("refers_to_uri"))
+    return records.join(revisits, "record_id", "left")
 
 
 def write_warc(records: DataFrame, path: str, per_file: int = 5000) -> None:

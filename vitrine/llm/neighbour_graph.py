@@ -204,7 +204,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, recall:
     scratch = Scratch(vectors.sparkSession, "neighbour-graph")
     usable_rows = vectors.where(F.col(key).isNotNull() & usable(column)).select(
         F.col(key).cast("long").alias("id"), F.col(column).cast("array<float>").alias("vector"))
-    prints = scratch.keep(usable_rows.select("id", F.xxhash64("vector").alias("h1"), F.xxhash64("vector", F.lit(1)).alias("h2")), "prints")
+    prints = scratch.keep(usable_rows.select("id", F.xxhash64("vector").alias("h1"), F.xxhash64(F.lit(1), "vector").alias("h2")), "prints")
     copies = scratch.keep(prints.groupBy("h1", "h2").agg(F.min("id").alias("rep"), F.count("*").alias("copies")), "copies")
     good = scratch.keep(usable_rows.join(copies.select(F.col("rep").alias("id"), "copies"), "id"), "vectors")
     size, single = dimension(good, "vector"), good.select("id", "vector")
