@@ -76,12 +76,14 @@ def with_articles(facts: DataFrame, t: RetailTables, columns=("barcode", "family
     if "in_master" in of_article:
         out = out.withColumn("in_master", F.coalesce("in_master", F.lit(False)))
     if of_family:
-        families = join_code_label(t.article_families.select("article_id", "family_code"), t.code_labels)
-        out = join_article_ext(out, families, of_family)
-    return out
+        out = with_family_label(out, t)
+    return out if "family_code" in columns or not of_family else out.drop("family_code")
 
 
 def with_family_label(facts: DataFrame, t: RetailTables) -> DataFrame:
-    """Left-join only the level-4 family label onto fact rows by article_id."""
-    labelled = join_code_label(t.article_families.select("article_id", "family_code"), t.code_labels)
-    return facts.join(labelled.select("article_id", "label"), "article_id", "left")
+    """Left-join the family code and its level-4 label onto fact rows by article_id.
+
+    The family table is joined as it is, since Spark knows its size; after a join with the
+    labels it would take it for a large one and shuffle the facts.
+    """
+    return join_code_label(join_article_ext(facts, t.article_families), t.code_labels)
