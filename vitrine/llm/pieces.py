@@ -292,22 +292,25 @@ def encode(documents: DataFrame, pieces: Pieces, n: int = 1) -> DataFrame:
     def run(batches):
         search = Viterbi(model.value)
         for batch in batches:
-            column = batch.columns[-1]
-            for chunk in chunks(column, limit=1 << 20):
-                rows = len(chunk)
-                ids, bounds, score, others = _segmented(chunk, search, n)
-                missing = column.slice(chunk.first, rows).is_null()
-                none = missing.to_pylist()
-                yield pa.RecordBatch.from_arrays([
-                    *batch.slice(chunk.first, rows).columns[:-1],
-                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids), mask=missing),
-                    pa.array(score, mask=np.array(none, bool)),
-                    pa.array([None if gone else x for gone, x in zip(none, others, strict=True)], pa.list_(pa.struct([
-                        ("score", pa.float64()), ("changes", pa.list_(pa.struct([
-                            ("at", pa.int32()), ("old", pa.int32()), ("pieces", pa.list_(pa.int32()))])))])))],
-                    names=schema.names)
-
-    return own.withColumn("_spaced", F.concat(F.lit(" "), "text")).mapInArrow(run, schema)
+            text = batch.schema.get_field_index("text")
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                column = pa.compute.binary_join_element_wise("", part.column(text), " ")
+                for chunk in chunks(column):
+                    rows = len(chunk)
+                    ids, bounds, score, others = _segmented(chunk, search, n)
+                    missing = column.slice(chunk.first, rows).is_null()
+                    none = missing.to_pylist()
+                    yield pa.RecordBatch.from_arrays([
+                        *part.slice(chunk.first, rows).columns,
+                        pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids), mask=missing),
+                        pa.array(score, mask=np.array(none, bool)),
+                        pa.array([None if gone else x for gone, x in zip(none, others, strict=True)], pa.list_(pa.struct([
+                            ("score", pa.float64()), ("changes", pa.list_(pa.struct([
+                                ("at", pa.int32()), ("old", pa.int32()), ("pieces", pa.list_(pa.int32()))])))])))],
+                        names=schema.names)
+
+    return own.mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:

@@ -29,6 +29,7 @@ from vitrine.llm.textbytes import Chunk, chunks, prefix_hashes, span_hashes
 
 #: How byte-level vocabularies part a text before merging.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_TEXT = 4 << 20  # bytes of a block; the larger it is, the more often its words recur
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 _BLOCK = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
           "groups array<string>, cuts array<int>, pair array<int>, times array<int>, pairs array<long>")
@@ -213,7 +214,7 @@ def _blocks(documents: DataFrame, first, second, digest: bool) -> DataFrame:
     def run(batches):
         aligner, number = _Aligner(*shared.value), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for chunk in chunks(batch.column(1)):
+            for chunk in chunks(batch.column(1), limit=_TEXT):
                 found = aligner.block(chunk)
                 if digest:
                     found["groups"] = [text and hashlib.sha256(text.encode()).hexdigest() for text in found["groups"]]
