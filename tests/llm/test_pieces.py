@@ -51,8 +51,8 @@ def test_n_best_equals_all_segmentations(spark, pieces):
 
 def test_reads_back_exactly(spark, pieces):
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, score int")
-    rows = decode(encode(df, pieces, 2), pieces).collect()
-    assert [r.decoded for r in sorted(rows, key=lambda r: r.doc_id)] == TEXTS
+    for out in (decode(encode(df, pieces, 2), pieces), encode(df, pieces, 2, read_back=True)):
+        assert [r.decoded for r in sorted(out.collect(), key=lambda r: r.doc_id)] == TEXTS
 
 
 def test_stage_keeps_alternatives_and_reads_back(spark):

@@ -277,20 +277,31 @@ def _extended(df: DataFrame, names: str, dropped: tuple[str, ...]) -> tuple[Data
     return own, T.StructType(own.schema.fields + T.StructType.fromDDL(names).fields)
 
 
-def encode(documents: DataFrame, pieces: Pieces, n: int = 1) -> DataFrame:
+def _read_back(ids: np.ndarray, cuts: np.ndarray, spelling: tuple[np.ndarray, np.ndarray]) -> list[str]:
+    """The texts of ``ids``, cut at ``cuts``, without the space before each."""
+    data, bounds = spelling
+    size = (bounds[1:] - bounds[:-1])[ids]
+    spelled = data[_expand(bounds[ids], size)].tobytes()
+    at = np.append(0, np.cumsum(size))[cuts].tolist()
+    return [spelled[a + 1:b].decode(errors="replace") for a, b in zip(at[:-1], at[1:], strict=True)]
+
+
+def encode(documents: DataFrame, pieces: Pieces, n: int = 1, read_back: bool = False) -> DataFrame:
     """Add ``pieces``, ``score`` and ``others`` to ``documents``.
 
     ``pieces`` are the ids of the best segmentation of ``text`` with a space
     before it. ``others`` lists the next ``n - 1`` segmentations, best first, as
     changes to the best: at index ``at``, ``old`` ids give way to ``pieces``.
     Equal scores come in a fixed order. A null text has null pieces; an empty
-    one is the space alone. Columns with the new names are replaced.
+    one is the space alone. Columns with the new names are replaced. ``read_back``
+    adds ``decoded`` like ``decode``, in the same pass.
     """
-    own, schema = _extended(documents, _ENCODED, ("pieces", "score", "others"))
+    own, schema = _extended(documents, _ENCODED + (", decoded string" if read_back else ""),
+                            ("pieces", "score", "others", *(("decoded",) if read_back else ())))
     model = documents.sparkSession.sparkContext.broadcast(pieces)
 
     def run(batches):
-        search = Viterbi(model.value)
+        search, spelling = Viterbi(model.value), model.value.spelling()
         for batch in batches:
             text = batch.schema.get_field_index("text")
             for start in range(0, batch.num_rows, 256):
@@ -301,14 +312,15 @@ def encode(documents: DataFrame, pieces: Pieces, n: int = 1) -> DataFrame:
                     ids, bounds, score, others = _segmented(chunk, search, n)
                     missing = column.slice(chunk.first, rows).is_null()
                     none = missing.to_pylist()
+                    decoded = [None if gone else x for gone, x in zip(none, _read_back(ids, bounds, spelling), strict=True)] if read_back else None
                     yield pa.RecordBatch.from_arrays([
                         *part.slice(chunk.first, rows).columns,
                         pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids), mask=missing),
                         pa.array(score, mask=np.array(none, bool)),
                         pa.array([None if gone else x for gone, x in zip(none, others, strict=True)], pa.list_(pa.struct([
                             ("score", pa.float64()), ("changes", pa.list_(pa.struct([
-                                ("at", pa.int32()), ("old", pa.int32()), ("pieces", pa.list_(pa.int32()))])))])))],
-                        names=schema.names)
+                                ("at", pa.int32()), ("old", pa.int32()), ("pieces", pa.list_(pa.int32()))])))]))),
+                        *([pa.array(decoded, pa.string())] if read_back else [])], names=schema.names)
 
     return own.mapInArrow(run, schema)
 
@@ -320,20 +332,14 @@ def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     table = encoded.sparkSession.sparkContext.broadcast(pieces.spelling())
 
     def run(batches):
-        data, bounds = table.value
         for batch in batches:
             column = batch.column(batch.schema.get_field_index("pieces"))
             texts, step = [], 512
             for first in range(0, len(column), step):
                 part = column.slice(first, step)
-                ids = part.flatten().to_numpy()
-                size = (bounds[1:] - bounds[:-1])[ids]
-                ends = np.cumsum(size)
-                spelled = data[np.arange(int(size.sum())) + np.repeat(bounds[ids] - ends + size, size)].tobytes()
-                number = np.array([0 if x is None else x for x in pa.compute.list_value_length(part).to_pylist()])
-                cuts = np.append(0, ends)[np.append(0, np.cumsum(number))]
-                texts += [spelled[a + 1:b].decode(errors="replace") if known else None
-                          for a, b, known in zip(cuts[:-1], cuts[1:], part.is_valid().to_pylist(), strict=True)]
+                number = pa.compute.fill_null(pa.compute.list_value_length(part), 0).to_numpy()
+                found = _read_back(part.flatten().to_numpy(), np.append(0, np.cumsum(number)), table.value)
+                texts += [text if known else None for text, known in zip(found, part.is_valid().to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return own.mapInArrow(run, schema)
@@ -347,6 +353,6 @@ def piece_segmentations_job(spark, root: str, model: str | None = None, n: int =
     """The ``n`` best segmentations of every document, and whether the best reads back exactly."""
     pieces = Pieces.load(model or default_model())
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return decode(encode(documents, pieces, n), pieces).select(
+    return encode(documents, pieces, n, read_back=True).select(
         "doc_id", F.size("pieces").alias("n_pieces"), "pieces", "score", "others",
         F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
