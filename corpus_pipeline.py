@@ -47,7 +47,7 @@ def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the ids of the best segmentation, their number, the next two segmentations in
     ``others``, and whether the best reads back exactly."""
     model = pieces.Pieces.load(pieces.default_model())
-    return pieces.decode(pieces.encode(docs, model, n=3), model).withColumns({
+    return pieces.encode(docs, model, n=3, read_back=True).withColumns({
         "n_pieces": F.size("pieces"), "exact": F.col("decoded").eqNullSafe(F.col("text"))}).drop("decoded")
 
 
