@@ -33,3 +33,13 @@ def test_recommendations_are_summed_where_customers_meet_links(tables, monkeypat
     parts = baskets.customer_article_recommendations(tables, min_support=2)
     assert whole.count() > 100
     assert _rows(parts) == _rows(whole)
+
+
+def test_new_lines_are_added_without_rewriting_their_ticket_range(spark, tables):
+    target = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    files = lambda: {(folder, name) for folder, _, names in os.walk(target) for name in names if name.startswith("part-")}
+    ingest.upsert_receipt_lines(spark, tables.receipt_lines.where("ticket_no % 2 = 0"), target)
+    before = files()
+    both = ingest.upsert_receipt_lines(spark, tables.receipt_lines.where("ticket_no % 2 = 1"), target)
+    assert before < files()
+    assert both.count() == tables.receipt_lines.select("ticket_no", "line_no").distinct().count()

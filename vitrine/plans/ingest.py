@@ -54,23 +54,31 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 def upsert_receipt_lines(spark: SparkSession, load: DataFrame, table: str,
                          tickets_per_range: int = TICKETS_PER_RANGE) -> DataFrame:
     """Merge one load into the current-lines table at ``table``, keyed by
-    (ticket_no, line_no). The table is partitioned by ranges of ticket numbers,
-    and tickets of one time have numbers close together, so a load rewrites few
-    ranges. Applying a load twice leaves the table unchanged. A table keeps the
-    ``tickets_per_range`` it was first written with."""
+    (ticket_no, line_no). The table is partitioned by ranges of ticket numbers.
+    A range is only rewritten if it holds a key of the load; other ranges get the
+    new lines added. Applying a load twice leaves the table unchanged. A table keeps
+    the ``tickets_per_range`` it was first written with."""
     # Lines without a ticket number share the range below the first ticket.
     ticket_range = F.floor(F.coalesce("ticket_no", F.lit(-1)) / tickets_per_range).cast("int")
-    load = load.select(*RECEIPT_COLUMNS)
+    load = load.select(*RECEIPT_COLUMNS).withColumn("_range", ticket_range)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        # Versions of a line meet in ranges of keys, so that each range of tickets gets few files.
+        return latest_versions(rows.repartitionByRange(*UPSERT_KEY)).withColumn("_range", ticket_range)
+
+    rewritten = []
     if table_exists(spark, table):
-        touched = partition_values(load.select(ticket_range.alias("_range")), "_range")
-        current = spark.read.parquet(table).where(F.col("_range").isin(touched))
-        merged_input = current.select(*RECEIPT_COLUMNS).unionByName(load)
-    else:
-        merged_input = load
-    staged = new_run_dir(spark, "upsert-stage")
-    latest_versions(merged_input).withColumn("_range", ticket_range).write.parquet(staged)
-    (spark.read.parquet(staged).repartition("_range").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_range").parquet(table))
+        current = spark.read.parquet(table)
+        same = [current[c].eqNullSafe(load[c]) for c in ("_range", *UPSERT_KEY)]
+        held = current.where(F.col("_range").isin(partition_values(load, "_range")))
+        rewritten = partition_values(held.join(load.select("_range", *UPSERT_KEY), same, "left_semi"), "_range")
+    if rewritten:
+        staged = new_run_dir(spark, "upsert-stage")
+        both = current.select(*load.columns).unionByName(load)
+        latest(both.where(F.col("_range").isin(rewritten))).write.parquet(staged)
+        (spark.read.parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_range").parquet(table))
+    latest(load.where(~F.col("_range").isin(rewritten))).write.mode("append").partitionBy("_range").parquet(table)
     return spark.read.parquet(table).select(*RECEIPT_COLUMNS)
 
 
