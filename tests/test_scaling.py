@@ -43,3 +43,14 @@ def test_new_lines_are_added_without_rewriting_their_ticket_range(spark, tables)
     both = ingest.upsert_receipt_lines(spark, tables.receipt_lines.where("ticket_no % 2 = 1"), target)
     assert before < files()
     assert both.count() == tables.receipt_lines.select("ticket_no", "line_no").distinct().count()
+
+
+def test_each_day_of_the_sales_table_gets_few_files(spark, tables):
+    out = tempfile.mkdtemp(prefix="ingest-")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ingest.ingest_receipt_lines(spark, tables.receipt_lines, f"{out}/t", f"{out}/q")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    days = [names for folder, _, names in os.walk(f"{out}/t") if "doc_date=" in folder]
+    assert sum(name.startswith("part-") for names in days for name in names) <= len(days) + 8
