@@ -54,3 +54,8 @@ def test_each_day_of_the_sales_table_gets_few_files(spark, tables):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     days = [names for folder, _, names in os.walk(f"{out}/t") if "doc_date=" in folder]
     assert sum(name.startswith("part-") for names in days for name in names) <= len(days) + 8
+
+
+@pytest.mark.parametrize("query", [quality.duplicate_receipt_lines, quality.conflicting_line_versions])
+def test_copies_are_only_looked_for_after_the_shuffle(tables, query):
+    assert "Aggregate" not in _plan(query(tables)).rpartition("Exchange rangepartitioning")[2]
