@@ -59,3 +59,8 @@ def test_each_day_of_the_sales_table_gets_few_files(spark, tables):
 @pytest.mark.parametrize("query", [quality.duplicate_receipt_lines, quality.conflicting_line_versions])
 def test_copies_are_only_looked_for_after_the_shuffle(tables, query):
     assert "Aggregate" not in _plan(query(tables)).rpartition("Exchange rangepartitioning")[2]
+
+
+def test_purchase_summary_does_not_repeat_lines_for_its_distinct_counts(tables):
+    plan = _plan(customers.customer_purchase_summary(tables))
+    assert "Expand" not in plan

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import measures as M
@@ -30,17 +30,27 @@ def _customer_lines(t: RetailTables) -> DataFrame:
 
 
 def customer_purchase_summary(t: RetailTables) -> DataFrame:
-    """Lifetime tickets, lines, units, spend, stores and dates per customer account."""
-    return _customer_lines(t).groupBy("party_id").agg(
-        F.max("party_name").alias("party_name"),
-        F.countDistinct("ticket_no").alias("tickets"),
+    """Lifetime tickets, lines, units, spend, stores and dates per customer account.
+
+    Each distinct count has its own pass over the columns it needs. In one pass Spark would
+    repeat every line for each of them, and sort the lines because a greatest name is asked for.
+    """
+    lines = _customer_lines(t)
+
+    def of_distinct(column: str, value: Column) -> DataFrame:
+        return lines.select("party_id", column).distinct().groupBy("party_id").agg(value)
+
+    totals = lines.groupBy("party_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").cast(BIG_AMOUNT).alias("units"),
         F.sum("line_total").cast(BIG_AMOUNT).alias("spend"),
-        F.countDistinct("store_id").alias("stores"),
         F.min("doc_date").alias("first_date"),
         F.max("doc_date").alias("last_date"),
     )
+    return (totals.join(of_distinct("party_name", F.max("party_name").alias("party_name")), "party_id")
+            .join(of_distinct("ticket_no", F.count("ticket_no").alias("tickets")), "party_id")
+            .join(of_distinct("store_id", F.count("store_id").alias("stores")), "party_id")
+            .select("party_id", "party_name", "tickets", "lines", "units", "spend", "stores", "first_date", "last_date"))
 
 
 def customer_rfm_segments(t: RetailTables, as_of: dt.date = RFM_AS_OF, bands: int = RFM_BANDS) -> DataFrame:
