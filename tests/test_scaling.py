@@ -61,6 +61,15 @@ def test_copies_are_only_looked_for_after_the_shuffle(tables, query):
     assert "Aggregate" not in _plan(query(tables)).rpartition("Exchange rangepartitioning")[2]
 
 
+def test_returns_drop_copies_after_the_shuffle(tables, monkeypatch):
+    seen = []
+    traced = accounts.with_last_value
+    monkeypatch.setattr(accounts, "with_last_value", lambda df, *rest: seen.append(df) or traced(df, *rest))
+    accounts.returns_matched_to_sales(tables)
+    before, shuffle, after = _plan(seen[0]).rpartition("Exchange rangepartitioning")
+    assert shuffle and "Aggregate" in before and "Aggregate" not in after
+
+
 def test_purchase_summary_does_not_repeat_lines_for_its_distinct_counts(tables):
     plan = _plan(customers.customer_purchase_summary(tables))
     assert "Expand" not in plan

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 from vitrine.functions.predicates import valid_sales_line
 from vitrine.operators.latest import with_last_value
 from vitrine.operators.similar import similar_pairs
+from vitrine.operators.tables import together
 from vitrine.sources.tables import RetailTables
 
 MAX_NAME_EDITS = 2
@@ -52,7 +53,7 @@ def returns_matched_to_sales(t: RetailTables) -> DataFrame:
     once. A return without account, article or time has no purchase, nor has one without
     an earlier sale. The walk-in account is an account like any other.
     """
-    lines = t.receipt_lines.where(valid_sales_line() & (F.col("quantity") != 0)).distinct()
+    lines = together(t.receipt_lines.where(valid_sales_line() & (F.col("quantity") != 0))).distinct()
     known = F.col("party_id").isNotNull() & F.col("article_id").isNotNull() & F.col("created_at").isNotNull()
     sold = lines.select(
         "ticket_no", "line_no", "store_id", "party_id", "article_id", "created_at", "quantity", "unit_net_price",
