@@ -73,3 +73,19 @@ def test_returns_drop_copies_after_the_shuffle(tables, monkeypatch):
 def test_purchase_summary_does_not_repeat_lines_for_its_distinct_counts(tables):
     plan = _plan(customers.customer_purchase_summary(tables))
     assert "Expand" not in plan
+
+
+def test_written_reports_are_read_line_by_line(spark):
+    # Made-up reports: a whole one and one that breaks off before its end.
+    out = tempfile.mkdtemp(prefix="written-")
+    head = "<InSalesReportNonbspos xmlns='urn:x'><Header><DocumentIdentification>1</DocumentIdentification></Header><SalesLocations><SalesLocation><SalesReportLines>"
+    line = "<SalesReportLine><LineNumber>1</LineNumber><TransactionId> 7</TransactionId></SalesReportLine>"
+    foot = "</SalesReportLines></SalesLocation></SalesLocations></InSalesReportNonbspos>"
+    for store, body in (("008", head + line + foot), ("010", head + line)):
+        os.makedirs(f"{out}/store_id={store}/sales_date=2019-01-03")
+        with open(f"{out}/store_id={store}/sales_date=2019-01-03/part-0.txt", "w") as file:
+            file.write(body)
+    lines, broken = inbox.read_written_sales_reports(spark, out)
+    assert "Generate" not in _plan(lines)
+    assert [(r.store_id, r.line_number, r.transaction_id) for r in lines.collect()] == [("008", 1, " 7")]
+    assert ["store_id=010" in r.file_name for r in broken.collect()] == [True]
