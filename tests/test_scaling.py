@@ -75,6 +75,17 @@ def test_purchase_summary_does_not_repeat_lines_for_its_distinct_counts(tables):
     assert "Expand" not in plan
 
 
+def test_numbering_leaves_rows_in_place(spark):
+    rows = spark.range(200_000).select((F.col("id") % 3).alias("g"), "id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        numbered = number_within_groups(rows, ["g"], ["id"], "n")
+        assert "SortMergeJoin" not in _plan(numbered)
+        assert numbered.where("n != floor(id / 3) + 1").isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_written_reports_are_read_line_by_line(spark):
     # Made-up reports: a whole one and one that breaks off before its end.
     out = tempfile.mkdtemp(prefix="written-")
