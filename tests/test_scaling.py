@@ -86,6 +86,15 @@ def test_numbering_leaves_rows_in_place(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_document_lines_are_rendered_in_order_after_the_sort(spark):
+    out = tempfile.mkdtemp(prefix="documents-")
+    heads = spark.createDataFrame([("a", "<a>"), ("b", "<b>")], "k string, text string")
+    lines = spark.createDataFrame([("a", n, n * n) for n in range(50, 0, -1)], "k string, line_number int, square int")
+    write_documents(heads, lines, lambda rows: rows.withColumn("text", F.col("square").cast("string")), "<end>", ["k"], out)
+    read = {r.k: r.value for r in spark.read.text(out, wholetext=True).collect()}
+    assert read == {"a": "\n".join(["<a>", *[str(n * n) for n in range(1, 51)], "<end>"]) + "\n", "b": "<b>\n<end>\n"}
+
+
 def test_written_reports_are_read_line_by_line(spark):
     # Made-up reports: a whole one and one that breaks off before its end.
     out = tempfile.mkdtemp(prefix="written-")
