@@ -1,8 +1,10 @@
+import glob
 import hashlib
 import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -81,3 +83,15 @@ def test_gallop_equals_binary_search():
 
 def test_empty_table(spark, sides):
     assert result(spark.createDataFrame([], "doc_id long, text string"), sides) == []
+
+
+def test_few_blocks_are_held_at_once(spark, sides, monkeypatch):
+    monkeypatch.setattr(alignment, "_TEXT", 1)  # a block for every text
+    rows = [(i, f"word{i} and the same words") for i in range(20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    pattern = spark.conf.get("spark.checkpoint.dir") + "/vitrine/token-alignment-*/blocks-0/*.parquet"
+    before = set(glob.glob(pattern))
+    assert result(df, sides) == sorted(brute(rows, sides), key=str)
+    stored = [pq.ParquetFile(path).metadata for path in set(glob.glob(pattern)) - before]
+    groups = [m.row_group(k).num_rows for m in stored for k in range(m.num_row_groups)]
+    assert sum(groups) == 20 and max(groups) <= 4

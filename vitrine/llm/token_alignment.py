@@ -30,6 +30,7 @@ from vitrine.llm.textbytes import Chunk, chunks, prefix_hashes, span_hashes
 #: How byte-level vocabularies part a text before merging.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _TEXT = 4 << 20  # bytes of a block; the larger it is, the more often its words recur
+_AT_ONCE = 4  # blocks that a task holds to write or read them
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 _BLOCK = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
           "groups array<string>, cuts array<int>, pair array<int>, times array<int>, pairs array<long>")
@@ -252,7 +253,7 @@ def align(documents: DataFrame, first, second, digest: bool = False) -> DataFram
     repeated doc_id, which must be a whole number. Other columns are ignored.
     """
     scratch = Scratch(documents.sparkSession, "token-alignment")
-    blocks = scratch.keep(_blocks(documents, first, second, digest), "blocks")
+    blocks = scratch.keep(_blocks(documents, first, second, digest), "blocks", _AT_ONCE)
 
     def ask(batches):
         for row in _rows(batches):
@@ -265,23 +266,21 @@ def align(documents: DataFrame, first, second, digest: bool = False) -> DataFram
     second_id = F.col("pair").bitwiseAND(0xFFFFFFFF).alias("b")
     best = totals.groupBy(second_id).agg(F.max("total").alias("most"))
     known = totals.withColumn("b", second_id).join(best, "b").select("pair", "total", (F.col("total") == F.col("most")).alias("top"))
-    # Written first, so that Spark knows its size: a small table spares the blocks a shuffle.
-    told = scratch.keep(asked.join(known, "pair").groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("pair", "total", "top"))).alias("told")), "told")
-
-    def finish(batches):
-        for row in _rows(batches):
-            pair, times, cuts = (row[name].values.to_numpy() for name in ("pair", "times", "cuts"))
-            told = row["told"].values
-            total, top = (told.field(name).to_numpy(zero_copy_only=False) for name in ("total", "top")) if told is not None else (pair, pair)
-            sums = lambda values: np.diff(np.append(0, np.cumsum(values))[cuts])
-            yield pa.record_batch({
-                "doc_id": row["doc_id"].values, **{name: row[name].values for name in _COUNTS},
-                "n_best": pa.array(sums(times * top[pair]).astype(np.int64)), "count_sum": pa.array(sums(times * total[pair]).astype(np.int64)),
-                "groups": pa.compute.fill_null(row["groups"].values, "")})
-
-    done = blocks.join(told, "block", "left").mapInArrow(finish, "doc_id long, n_a long, n_b long, n_groups long, n_links long, "
-                                                         "n_best long, count_sum long, groups string")
+    told = scratch.keep(asked.join(known, "pair").select("block", "pair", "total", "top"), "told")
+
+    def finish(block: pa.Table, told: pa.Table) -> pa.Table:
+        row = next(_rows(block.to_batches()))
+        pair, times, cuts = (row[name].values.to_numpy() for name in ("pair", "times", "cuts"))
+        order = np.argsort(told["pair"].to_numpy())  # as the block lists its pairs
+        total, top = (told[name].to_numpy()[order] for name in ("total", "top"))
+        sums = lambda values: np.diff(np.append(0, np.cumsum(values))[cuts])
+        return pa.table({
+            "doc_id": row["doc_id"].values, **{name: row[name].values for name in _COUNTS},
+            "n_best": pa.array(sums(times * top[pair]).astype(np.int64)), "count_sum": pa.array(sums(times * total[pair]).astype(np.int64)),
+            "groups": pa.compute.fill_null(row["groups"].values, "")})
+
+    done = blocks.drop("pairs").groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+        finish, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
     for name in ("asked", "totals"):
         scratch.drop(name)
     return done
