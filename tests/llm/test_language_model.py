@@ -1,7 +1,9 @@
+import glob
 import math
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from vitrine.llm.language_model import score_texts
@@ -53,3 +55,19 @@ def test_a_missing_id_changes_no_other_row(spark):
         spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), F.lit(True)).collect()}
     assert score([(7, "a b a b"), *texts[1:3]])[2] == score(texts[:3])[2]
     assert score(texts[:3])[1][0] == 4 and score(texts)[None][0] == 5
+
+
+def test_few_blocks_are_held_at_once(spark, monkeypatch):
+    monkeypatch.setattr("vitrine.llm.language_model._TEXT", 1)
+    docs = spark.createDataFrame([(i, f"word{i} and the same words") for i in range(10)], "doc_id long, text string").coalesce(1)
+    pattern = spark.conf.get("spark.checkpoint.dir") + "/vitrine/language-model-*/blocks-0/*.parquet"
+    before, name = set(glob.glob(pattern)), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, 1)  # a block for every text
+    try:
+        assert {r.n_known for r in score_texts(docs, F.lit(True)).collect()} == {6}
+    finally:
+        spark.conf.set(name, usual)
+    stored = [pq.ParquetFile(path).metadata for path in set(glob.glob(pattern)) - before]
+    groups = [m.row_group(k).num_rows for m in stored for k in range(m.num_row_groups)]
+    assert sum(groups) == 10 and max(groups) <= 4

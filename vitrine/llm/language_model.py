@@ -10,7 +10,8 @@ parent; predictions use the average over the sweeps after the first.
 The corpus is packed into blocks of some megabytes. A block lists its distinct
 words and word pairs once, asks for their counts in all training texts, and
 scores its own texts with the answer. So the vocabulary is never in one place,
-and what moves between tasks is a fraction of the tokens.
+and what moves between tasks is a fraction of the tokens. A pair that only one
+block has, once, gets no answer: that block knows all about it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vitrine.llm.scratch import Scratch
 from vitrine.llm.textbytes import chunks, mix, prefix_hashes, span_hashes
@@ -28,6 +30,7 @@ END = np.uint64(0x5151_7E0F_7E27_0001)  # the token after the last word
 DISCOUNT, STRENGTH = 0.8, 1.0
 SWEEPS = 4
 _TEXT = 4 << 20
+_AT_ONCE = 4  # blocks that a task holds to write or read them
 _PACKED = "block long, ids array<long>, train array<boolean>, bounds array<int>, tokens array<int>, words array<long>"
 
 
@@ -81,6 +84,7 @@ class _Block:
         self.context = self.tokens[self.after - 1]
         pairs = self.context.astype(np.int64) * len(self.words) + self.tokens[self.after]
         self.pairs, self.pair = np.unique(pairs, return_inverse=True)
+        self.own = np.bincount(self.pair[self.trained[self.after]], minlength=len(self.pairs))
 
     def keys(self):
         """(context, word, trained) of distinct words (context 0), contexts (word 0) and pairs."""
@@ -91,7 +95,7 @@ class _Block:
         none = np.zeros(n, np.int64)
         return (np.concatenate([none, self.words[contexts], self.words[self.pairs // n]]),
                 np.concatenate([self.words, none[:len(contexts)], self.words[self.pairs % n]]),
-                np.concatenate([count(self.tokens, self.trained, n), count(at, own, len(contexts)), count(self.pair, own, len(self.pairs))]))
+                np.concatenate([count(self.tokens, self.trained, n), count(at, own, len(contexts)), self.own]))
 
 
 def _rows(batches):
@@ -143,7 +147,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     text is its end alone. Other columns are ignored.
     """
     scratch = Scratch(documents.sparkSession, "language-model")
-    blocks = scratch.keep(_pack(documents, training), "blocks")
+    blocks = scratch.keep(_pack(documents, training), "blocks", _AT_ONCE)
 
     def keys(batches):
         for row in _rows(batches):
@@ -152,13 +156,16 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
             yield pa.record_batch({"block": np.full(len(n), block.id), "context": context, "word": word, "n": n.astype(np.int64)})
 
     asked = blocks.mapInArrow(keys, "block long, context long, word long, n long")
-    counts = scratch.keep(asked.groupBy("context", "word").agg(F.sum("n").alias("c")).where("c > 0"), "counts")
+    key = Window.partitionBy("context", "word")
+    known = scratch.keep(asked.withColumns({"c": F.sum("n").over(key), "first": F.col("block") == F.min("block").over(key)})
+                         .where("c > 1 or c = 1 and (n = 0 or context = 0 or word = 0)").drop("n"), "known")
+    counts = known.where("first").select("context", "word", "c")
     single = counts.where("context = 0")
     tokens, types = single.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     once = F.lit(1).cast("long")
-    pairs, contexts = counts.where("context != 0 and word != 0"), counts.where("context != 0 and word = 0")
+    contexts = counts.where("context != 0 and word = 0")
     # A pair seen once always has one table, so only the others are seated.
-    seated = pairs.where("c > 1").withColumns({"tables": once, "total": F.lit(0).cast("long")})
+    seated = counts.where("context != 0 and word != 0 and c > 1").withColumns({"tables": once, "total": F.lit(0).cast("long")})
     root = single.withColumns({"tables": once, "total": F.lit(0).cast("long")})
     tables = types
 
@@ -188,43 +195,43 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
             scratch.drop(name)
     parent, guests, tables = shared(mean, SWEEPS)
     seen = single.join(parent.select("word", (F.col("c") - DISCOUNT * F.col("tables")).alias("x")), "word")
-    answers = (seen.select("context", "word", "c", "x")
-               .unionByName(left(contexts, mean, "context").select("context", "word", "c", F.col("n").cast("double").alias("x")))
-               .unionByName(pairs.where("c = 1").select("context", "word", "c", F.lit(1 - DISCOUNT).alias("x")))
-               .unionByName(seated.select("context", "word", "c", (F.col("c") - DISCOUNT * mean).alias("x"))))
-    told = (asked.join(answers, ["context", "word"]).groupBy("block").agg(
-        *[F.collect_list(k).alias(f"_{k}") for k in ("context", "word", "c", "x")]))
-
-    def score(batches):
-        for row in _rows(batches):
-            block = _Block(row)
-            context, word, c, x = ((row[f"_{k}"].values.to_numpy() if row[f"_{k}"].is_valid else np.zeros(0, np.int64))
-                                   for k in ("context", "word", "c", "x"))
-            known, key = mix(context.view(np.uint64)) + word.view(np.uint64), None
-            order = np.argsort(known)
-            known = known[order]
-
-            def look(contexts, words, values):
-                key = mix(contexts.view(np.uint64)) + words.view(np.uint64)
-                at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
-                return np.where(known[at] == key, values[order][at], 0) if len(known) else np.zeros(len(key))
-
-            n, none = len(block.words), np.zeros(len(block.words), np.int64)
-            count = look(none, block.words, c)
-            base = np.log10((count + 0.5) / (tokens + 0.5 * (types + 1)))
-            single = (look(none, block.words, x) + (STRENGTH + DISCOUNT * tables) / (types + 1)) / (STRENGTH + guests)
-            chance = single[block.tokens]
-            of, words = block.words[block.pairs // n], block.words[block.pairs % n]
-            customers, opened = look(of, 0 * of, c), look(of, 0 * of, x)
-            own = look(of, words, x)
-            mixed = (own + (STRENGTH + DISCOUNT * opened) * single[block.pairs % n]) / (STRENGTH + customers)
-            chance[block.after] = mixed[block.pair]
-            sums = lambda values: np.add.reduceat(values, block.bounds[:-1])
-            yield pa.record_batch({
-                "doc_id": block.ids, "n_tokens": block.number.astype(np.int64), "n_known": sums((count > 0)[block.tokens].astype(np.int64)),
-                "base_score": sums(base[block.tokens]), "score": sums(np.log10(chance))})
-
-    return (blocks.join(told, "block", "left").mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    answers = (seen.select("context", "word", "x")
+               .unionByName(left(contexts, mean, "context").select("context", "word", F.col("n").cast("double").alias("x")))
+               .unionByName(seated.select("context", "word", (F.col("c") - DISCOUNT * mean).alias("x"))))
+    once_seen = F.expr("c = 1 and context != 0 and word != 0")
+    told = known.where(~once_seen).join(answers, ["context", "word"]).select("block", "context", "word", "c", "x").unionByName(
+        known.where(once_seen).select("block", "context", "word", "c", F.lit(1 - DISCOUNT).alias("x")))
+
+    def score(packed: pa.Table, told: pa.Table) -> pa.Table:
+        block = _Block(next(_rows(packed.to_batches())))
+        context, word, c, x = (told[k].to_numpy() for k in ("context", "word", "c", "x"))
+        known, key = mix(context.view(np.uint64)) + word.view(np.uint64), None
+        order = np.argsort(known)
+        known = known[order]
+
+        def look(contexts, words, values):
+            key = mix(contexts.view(np.uint64)) + words.view(np.uint64)
+            at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
+            return np.where(known[at] == key, values[order][at], 0) if len(known) else np.zeros(len(key))
+
+        n, none = len(block.words), np.zeros(len(block.words), np.int64)
+        count = look(none, block.words, c)
+        base = np.log10((count + 0.5) / (tokens + 0.5 * (types + 1)))
+        single = (look(none, block.words, x) + (STRENGTH + DISCOUNT * tables) / (types + 1)) / (STRENGTH + guests)
+        chance = single[block.tokens]
+        of, words = block.words[block.pairs // n], block.words[block.pairs % n]
+        customers, opened = look(of, 0 * of, c), look(of, 0 * of, x)
+        own = look(of, words, x)
+        own = np.where(own > 0, own, (1 - DISCOUNT) * block.own)
+        mixed = (own + (STRENGTH + DISCOUNT * opened) * single[block.pairs % n]) / (STRENGTH + customers)
+        chance[block.after] = mixed[block.pair]
+        sums = lambda values: np.add.reduceat(values, block.bounds[:-1])
+        return pa.table({
+            "doc_id": block.ids, "n_tokens": block.number.astype(np.int64), "n_known": sums((count > 0)[block.tokens].astype(np.int64)),
+            "base_score": sums(base[block.tokens]), "score": sums(np.log10(chance))})
+
+    return (blocks.groupBy("block").cogroup(told.groupBy("block"))
+            .applyInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
             .withColumn("train_tokens", F.lit(int(tokens)).cast("long")))
 
 
