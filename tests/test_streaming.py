@@ -1,6 +1,7 @@
 """Streams over receipt-line files arriving in several files, with a restart in
 the middle, must end in the same state as the batch jobs."""
 
+import glob
 import os
 import tempfile
 
@@ -173,3 +174,10 @@ def test_alerts_of_any_split_into_batches():
                     for out in stockouts._follow(("1", "a"), iter([frame]), state):
                         alert = out["at"][0], out["sold"][0]
             assert alert == (3, 11), (a, b)
+
+
+def test_stream_ingest_keeps_no_copy_of_its_batches(spark, sf0001):
+    copies = lambda: set(glob.glob(spark.conf.get("spark.checkpoint.dir") + "/vitrine/batch-*"))
+    before = copies()
+    assert jobs.receipt_stream_ingest_job(spark, sf0001).count() > 0
+    assert copies() == before
