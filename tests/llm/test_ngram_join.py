@@ -1,8 +1,12 @@
 import re
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from vitrine.llm import ngram_join
 from vitrine.llm.ngram_join import near_duplicate_classes
 
 
@@ -59,3 +63,16 @@ def test_chain_of_edits_copies_and_odd_rows(spark):
 
 def test_empty_table(spark):
     assert result(spark.createDataFrame([], "doc_id long, text string")) == {}
+
+
+def test_a_task_counts_in_little_more_than_one_table():
+    texts = [pa.array([f"a{k} b{k % 7} c{k % 5} d{k}", None, ""]) for k in range(40)]
+    tracemalloc.start()
+    try:
+        counted = sum(np.frombuffer(counts, np.int64).sum() for batch in ngram_join._task_counts(iter(texts), 3)
+                      for counts in batch.column(1).to_pylist())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == 80
+    assert peak < 1.9 * 8 * ngram_join.BUCKETS

@@ -24,6 +24,8 @@ _BITS = 18
 _ORDERS = (2, 3, 4)
 #: Words of a line that are labelled together; a longer line is several chains.
 _CHAIN = 64
+#: Bytes of text that a task labels at once. Its working memory is some hundred times as large.
+_TEXT = 1 << 18
 
 
 @dataclass
@@ -209,7 +211,7 @@ def identify(documents: DataFrame, tagger: Tagger | None, text: str = "text") ->
         tagger = model.value
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(text))
-            for chunk in chunks(column):
+            for chunk in chunks(column, _TEXT):
                 rows = len(chunk)
                 best, score, runs = np.full(rows, -1), np.zeros(rows), [[] for _ in range(rows)]
                 packed, begin, number, worded, first, bounds, hashes = _vocabulary(chunk)

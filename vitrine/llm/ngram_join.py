@@ -33,6 +33,8 @@ BUCKETS = 1 << 22
 PARTS = 1 << 10
 _BINS = 16
 _SHARED = 50
+_PARTS_AT_ONCE = 32
+_TEXT = 1 << 18  # bytes of text that a task looks at together
 
 
 def document_ngrams(chunk: Chunk, n: int) -> Iterator[np.ndarray]:
@@ -59,6 +61,26 @@ def _bucket(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
 
 
+def _pieces(rows: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch({"part": pa.array(list(rows), pa.int32()),
+                            "counts": pa.array([c.tobytes() for c in rows.values()], pa.binary())})
+
+
+def _task_counts(texts: Iterator[pa.Array], n: int) -> Iterator[pa.RecordBatch]:
+    """How many n-grams of ``texts`` fall in each hash range, in PARTS rows.
+
+    They are handed over some at a time, so that no second table stands beside the counts.
+    """
+    counts = np.zeros(BUCKETS, np.int64)
+    for column in texts:
+        for chunk in chunks(column, _TEXT):
+            found, times = np.unique(np.concatenate([_bucket(g) for g in document_ngrams(chunk, n)]), return_counts=True)
+            counts[found] += times
+    parts = counts.reshape(PARTS, -1)
+    for first in range(0, PARTS, _PARTS_AT_ONCE):
+        yield _pieces(dict(enumerate(parts[first:first + _PARTS_AT_ONCE], first)))
+
+
 def _gram_counts(documents: DataFrame, n: int) -> np.ndarray:
     """How many n-grams of all documents fall in each of the BUCKETS hash ranges.
 
@@ -67,22 +89,14 @@ def _gram_counts(documents: DataFrame, n: int) -> np.ndarray:
     is added up in pieces as well.
     """
     def count(batches):
-        counts = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for chunk in chunks(batch.column(0)):
-                counts += np.bincount(np.concatenate([_bucket(g) for g in document_ngrams(chunk, n)]), minlength=BUCKETS)
-        yield pieces(dict(enumerate(counts.reshape(PARTS, -1))))
+        yield from _task_counts((batch.column(0) for batch in batches), n)
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-        yield pieces(sums)
-
-    def pieces(rows: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch({"part": pa.array(list(rows), pa.int32()),
-                                "counts": pa.array([c.tobytes() for c in rows.values()], pa.binary())})
+        yield _pieces(sums)
 
     schema = "part int, counts binary"
     rows = documents.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toPandas()
@@ -102,7 +116,7 @@ def _profiles(documents: DataFrame, n: int, percent: int) -> DataFrame:
         counts = table.value
         for batch in batches:
             ids = batch.column(0)
-            for chunk in chunks(batch.column(1)):
+            for chunk in chunks(batch.column(1), _TEXT):
                 sizes, h1, h2, bins, prefixes = [], [], [], [], []
                 for own in document_ngrams(chunk, n):
                     size = len(own)
