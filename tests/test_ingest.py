@@ -54,3 +54,33 @@ def test_small_upsert_rewrites_only_its_ticket_range(spark, sf0001):
     new = files()
     assert after == before
     assert [path for path in new if new[path] != old.get(path)] == ["_range=2"]
+
+
+def test_upsert_reads_each_load_once(spark, sf0001):
+    lines = RetailTables.load(spark, sf0001).receipt_lines
+    target = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    ingest.upsert_receipt_lines(spark, lines.where("ticket_no % 2 = 0"), target)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    merged = ingest.upsert_receipt_lines(spark, lines.where(counted("ticket_no")), target)
+    assert read.value == lines.count()
+    assert merged.count() == lines.select("ticket_no", "line_no").distinct().count()
+
+
+def test_upsert_keeps_lines_without_a_ticket_and_repeated_lines_once(spark, sf0001):
+    lines = RetailTables.load(spark, sf0001).receipt_lines.limit(20).cache()
+    no_ticket = lines.limit(1).withColumn("ticket_no", F.lit(None).cast("long"))
+    load = lines.unionByName(lines).unionByName(no_ticket)
+    target = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    once = _texts(ingest.upsert_receipt_lines(spark, load, target))
+    assert len(once) == lines.select("ticket_no", "line_no").distinct().count() + 1
+    assert _texts(ingest.upsert_receipt_lines(spark, load, target)) == once
+
+
+def _texts(df):
+    return sorted(map(str, df.collect()))

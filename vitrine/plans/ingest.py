upsert_receipt_lines: read each load from its source once

Symptom: Merging a load read and filtered its source up to four times: for its ticket ranges, to look for keys already held, to sample key ranges and to write.
Evidence: Over 2.9 million lines in 17 loads the job read 217,263,865 rows. Each load caused four full scans of the delivered lines.
Fix: The load is kept on disk while it is merged and let go of afterwards, also after an error. The steps of the merge are the same.
Effect: at 1 GB of input CPU 2528 -> 2230 s, shuffle 4.47 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 31.24 -> 19.12 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 10174 -> 8435 s, shuffle 26.70 -> 23.81 GB, spill 0.00 -> 0.00 GB, read 186.92 -> 114.46 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2204 -> 1938 s, shuffle 4.56 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 31.46 -> 19.28 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -9,6 +9,7 @@ the same for one big load or many small ones.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,25 +61,29 @@ def upsert_receipt_lines(spark: SparkSession, load: DataFrame, table: str,
     the ``tickets_per_range`` it was first written with."""
     # Lines without a ticket number share the range below the first ticket.
     ticket_range = F.floor(F.coalesce("ticket_no", F.lit(-1)) / tickets_per_range).cast("int")
-    load = load.select(*RECEIPT_COLUMNS).withColumn("_range", ticket_range)
+    # Several steps read the load. Kept on disk, it is taken from its source only once.
+    load = load.select(*RECEIPT_COLUMNS).withColumn("_range", ticket_range).persist(StorageLevel.DISK_ONLY)
 
     def latest(rows: DataFrame) -> DataFrame:
         # Versions of a line meet in ranges of keys, so that each range of tickets gets few files.
         return latest_versions(rows.repartitionByRange(*UPSERT_KEY)).withColumn("_range", ticket_range)
 
-    rewritten = []
-    if table_exists(spark, table):
-        current = spark.read.parquet(table)
-        same = [current[c].eqNullSafe(load[c]) for c in ("_range", *UPSERT_KEY)]
-        held = current.where(F.col("_range").isin(partition_values(load, "_range")))
-        rewritten = partition_values(held.join(load.select("_range", *UPSERT_KEY), same, "left_semi"), "_range")
-    if rewritten:
-        staged = new_run_dir(spark, "upsert-stage")
-        both = current.select(*load.columns).unionByName(load)
-        latest(both.where(F.col("_range").isin(rewritten))).write.parquet(staged)
-        (spark.read.parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_range").parquet(table))
-    latest(load.where(~F.col("_range").isin(rewritten))).write.mode("append").partitionBy("_range").parquet(table)
+    try:
+        rewritten = []
+        if table_exists(spark, table):
+            current = spark.read.parquet(table)
+            same = [current[c].eqNullSafe(load[c]) for c in ("_range", *UPSERT_KEY)]
+            held = current.where(F.col("_range").isin(partition_values(load, "_range")))
+            rewritten = partition_values(held.join(load.select("_range", *UPSERT_KEY), same, "left_semi"), "_range")
+        if rewritten:
+            staged = new_run_dir(spark, "upsert-stage")
+            both = current.select(*load.columns).unionByName(load)
+            latest(both.where(F.col("_range").isin(rewritten))).write.parquet(staged)
+            (spark.read.parquet(staged).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("_range").parquet(table))
+        latest(load.where(~F.col("_range").isin(rewritten))).write.mode("append").partitionBy("_range").parquet(table)
+    finally:
+        load.unpersist()
     return spark.read.parquet(table).select(*RECEIPT_COLUMNS)
 
 
