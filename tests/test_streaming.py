@@ -176,6 +176,45 @@ def test_alerts_of_any_split_into_batches():
             assert alert == (3, 11), (a, b)
 
 
+def test_alerts_leave_out_lines_without_an_arrival_time(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from vitrine.schemas import RECEIPT_LINES
+
+    at = dt.datetime(2019, 1, 10, 10)
+    # Made-up sales of three articles; those of the last one have no arrival time at all.
+    arrivals = [("a", at, 4), ("a", None, 90), ("a", at, 2), ("b", at, 4), ("b", None, 90), ("c", None, 90)]
+    names = RECEIPT_LINES.fieldNames()
+    lines = [dict(zip(names, _made_up_line(i, "A", at, quantity))) | {"article_id": article, "loaded_at": loaded}
+             for i, (article, loaded, quantity) in enumerate(arrivals)]
+    inbox = tempfile.mkdtemp(prefix="arrivals-")
+    spark.createDataFrame(lines, RECEIPT_LINES).coalesce(1).write.mode("append").parquet(inbox)
+    stock = spark.createDataFrame([("A", x, Decimal(5), "") for x in "abc"],
+                                  "depot_id string, article_id string, on_hand decimal(18,4), closed_flag string")
+    alerts = stockouts.streaming_stockout_alerts(spark, receipt_stream(spark, inbox), stock, tempfile.mkdtemp(prefix="stream-out-"))
+    assert [(r.article_id, r.sold_out_at, r.sold) for r in alerts.collect()] == [("a", at, 6)]
+
+
+def test_a_position_is_followed_without_a_table_operation_for_each_step(monkeypatch):
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.get = value
+
+    frame = pd.DataFrame({"stock": 50, "at": [1, 2, 2], "units": [4, 3, 4]})
+
+    def refuse(*_, **__):
+        raise AssertionError("a position has few lines, so grouping and joining tables costs more than the sums")
+
+    for name in ("groupby", "add"):
+        monkeypatch.setattr(pd.Series, name, refuse)
+    state = State()
+    assert list(stockouts._follow(("1", "a"), iter([frame]), state)) == []
+    assert state.get == (4, 2, 7, False)
+
+
 def test_stream_ingest_keeps_no_copy_of_its_batches(spark, sf0001):
     copies = lambda: set(glob.glob(spark.conf.get("spark.checkpoint.dir") + "/vitrine/batch-*"))
     before = copies()

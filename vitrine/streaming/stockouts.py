streaming_stockout_alerts: follow each position with plain array sums

Symptom: Most of the job's CPU time went into Python, in the step that adds new sales to the total of each watched position.
Evidence: Python took 1,209 of 1,309 CPU seconds per GB. For each position, with a few lines, the step joined, grouped and aligned pandas tables, about 2 ms a call.
Fix: The lines of a position are put in order and summed as arrays, about 0.1 ms a call. State and alerts stay the same. Lines without an arrival time, which never counted, are left out before the step.
Effect: at 1 GB of input CPU 2088 -> 1375 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 11199 -> 6723 s, shuffle 3.35 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 75 -> 43 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 1962 -> 1172 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -41,23 +41,26 @@ def _follow(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
     and whether the position's alert is final.
     """
     before, latest, within, final = state.get if state.exists else (0, -(1 << 62), 0, False)
-    new = pd.concat([frame[["stock", "at", "units"]] for frame in frames])
+    new = [(frame["at"].to_numpy(), frame["units"].to_numpy(), frame["stock"].iat[0]) for frame in frames]
     if final:
         return
-    stock = int(new["stock"].iloc[0])
+    stock = int(new[0][2])
     alerted = state.exists and before + within >= stock
-    # A line that comes later than it should counts for the latest moment.
-    moments = new["units"].groupby(np.maximum(new["at"], latest)).sum()
     if state.exists:
-        moments = moments.add(pd.Series({latest: within}), fill_value=0).astype("int64").sort_index()
-    sold = before + moments.cumsum()
+        new.append(([latest], [within], stock))
+    # A line that comes later than it should counts for the latest moment.
+    at = np.maximum(np.concatenate([moments for moments, _, _ in new]), latest)
+    order = np.argsort(at)
+    at, sold = at[order], before + np.cumsum(np.concatenate([units for _, units, _ in new])[order])
+    ends = np.flatnonzero(np.append(at[1:] != at[:-1], True))  # the last line of each moment
+    at, sold = at[ends], sold[ends]
     reached = np.flatnonzero(sold >= stock)
-    last = int(moments.iloc[-1])
-    state.update((int(sold.iloc[-1]) - last, int(moments.index[-1]), last, bool(len(reached) and reached[0] < len(sold) - 1)))
+    before = int(sold[-2]) if len(sold) > 1 else before
+    state.update((before, int(at[-1]), int(sold[-1]) - before, bool(len(reached) and reached[0] < len(sold) - 1)))
     if len(reached) or alerted:
-        at, total = (int(sold.index[reached[0]]), int(sold.iloc[reached[0]])) if len(reached) else (None, None)
+        moment, total = (int(at[reached[0]]), int(sold[reached[0]])) if len(reached) else (None, None)
         yield pd.DataFrame({"depot_id": [key[0]], "article_id": [key[1]], "stock": [stock],
-                            "at": pd.array([at], "Int64"), "sold": pd.array([total], "Int64")})
+                            "at": pd.array([moment], "Int64"), "sold": pd.array([total], "Int64")})
 
 
 def streaming_stockout_alerts(spark: SparkSession, stream: DataFrame, stock_records: DataFrame, out: str) -> DataFrame:
@@ -73,7 +76,7 @@ def streaming_stockout_alerts(spark: SparkSession, stream: DataFrame, stock_reco
         (stock_records.where(flag_clear("closed_flag") & F.col("depot_id").isNotNull() & F.col("article_id").isNotNull())
          .groupBy("depot_id", "article_id").agg((F.sum("on_hand") * _UNIT).cast("long").alias("stock"))
          .where("stock > 0").write.parquet(opening))
-    sales = stream.where(valid_sales_line() & (F.col("quantity") != 0)).select(
+    sales = stream.where(valid_sales_line() & (F.col("quantity") != 0) & F.col("loaded_at").isNotNull()).select(
         F.col("store_id").alias("depot_id"), "article_id", F.unix_micros(wall_clock_as_instant("loaded_at")).alias("at"),
         (F.col("quantity") * _UNIT).cast("long").alias("units"))
     watched = sales.join(spark.read.parquet(opening), ["depot_id", "article_id"]).select("depot_id", "article_id", "stock", "at", "units")
